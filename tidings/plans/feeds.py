@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import responses as ops
 from tidings.session import run_folder
-from tidings.sources import broker
+from tidings.sources import broker, feed
 from tidings.sources.tables import read_table
 
 
@@ -83,3 +83,17 @@ def feed_to_topic(spark: SparkSession, folder: str, target: broker.Topic | None
     ops.corrupt_responses(resp).write.mode("overwrite").parquet(f"{run}/corrupt_responses")
     ops.skipped_by_status(resp).write.mode("overwrite").parquet(f"{run}/skipped_by_status")
     return messages
+
+
+def fetch_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Status and raw body for each configured request, answered from the recorded polls.
+
+    ``tidings.sources.feed.fetch`` with an ``HttpTransport`` runs the same
+    request table against a live endpoint.
+    """
+    return feed.replay(read_table(spark, folder, "feed_requests"), responses(spark, folder))
+
+
+def fetch_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 100 titles per configured request, or null when its fetch failed."""
+    return feed.titles_or_null(fetch_feed(spark, folder))
