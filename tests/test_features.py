@@ -89,3 +89,24 @@ def test_weights_are_tf_times_idf(spark, folder):
     for r in vec.limit(500).collect():
         assert r["weight"] == pytest.approx(r["tf"] * idf[r["bucket"]])
     assert vec.count() == plans.hashing_tf(spark, folder).count()
+
+
+SQL_CASES = [
+    ("hashing_tf", plans.hashing_tf, plans.HASHING_TF_SQL),
+    ("tf_idf", plans.tf_idf, plans.TF_IDF_SQL),
+    ("tf_idf_vectors", plans.tf_idf_vectors, plans.TF_IDF_VECTORS_SQL),
+    ("hash_collisions", plans.hash_collisions, plans.HASH_COLLISIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_hashing_matches_sql(spark, folder, name, job, sql):
+    assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_sql_buckets_match_stage(spark):
+    words = ["", "a", "abcd", "abcde", "café", "日本語", "x" * 37, "profit,", "5.2%"]
+    hasher = ops.hasher()
+    con = duck(data_dir("sf0.001"))
+    rows = con.execute(plans.bucket_sql("SELECT unnest(?) AS token"), [words]).fetchall()
+    assert {t: b for t, b in rows} == {w: hasher.indexOf(w) for w in words}
