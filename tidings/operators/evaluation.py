@@ -29,6 +29,16 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def settled_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """The confusion aggregate, computed once and checkpointed.
+
+    Several metrics read it (the class list, the cells, the rates), and each
+    read would otherwise re-scan the scored rows; the aggregate has at most
+    k x k rows, so the checkpoint is tiny and cuts the lineage.
+    """
+    return confusion_counts(scored, label, prediction).checkpoint(eager=True)
+
+
 def accuracy_from_counts(counts: DataFrame) -> DataFrame:
     """One row: rows, correct, accuracy (null when there are no rows)."""
     return (counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("rows"),
@@ -60,7 +70,7 @@ def confusion_cells(counts: DataFrame) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Counts by true and predicted class; cells sum to the labelled row count."""
-    return confusion_cells(confusion_counts(scored, label, prediction))
+    return confusion_cells(settled_counts(scored, label, prediction))
 
 
 def binary_areas_from_counts(counts: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -152,7 +162,7 @@ def one_vs_rest(scored: DataFrame, key: str = "review_id", label: str = "label",
     every row by broadcast and exploded.
     """
     rows = counted_rows(scored, label)
-    classes = rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes"))
+    classes = rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes")).checkpoint()
     return (attach_row(rows, classes)
             .select(key, label, prediction, F.explode("classes").alias("class"))
             .select(key, "class",
@@ -170,7 +180,7 @@ def probability_areas(scored: DataFrame, label: str = "label", probability: str
     bounds the distinct thresholds per class.
     """
     rows = scored.where(F.col(label).isNotNull() & F.col(probability).isNotNull())
-    classes = rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes"))
+    classes = rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes")).checkpoint()
     per = (attach_row(rows, classes)
            .select(F.col(label).cast("double").alias("label"), probability, F.explode("classes").alias("class")))
     score = F.get(F.col(probability), F.col("class").cast("int"))
@@ -212,10 +222,10 @@ def by_model_version(scored: DataFrame, version: str = "model_version", label: s
 def evaluation_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Long form (metric, class, predicted, value): accuracy, confusion, binary and per-class areas.
 
-    All parts are derived from one confusion aggregate; Spark reuses its
-    shuffle across the branches of the union.
+    All parts are derived from one checkpointed confusion aggregate, so the
+    scored rows are scanned once however many metrics the union holds.
     """
-    counts = confusion_counts(scored, label, prediction)
+    counts = settled_counts(scored, label, prediction)
     null_d = F.lit(None).cast("double")
     acc = accuracy_from_counts(counts).select(F.lit("accuracy").alias("metric"), null_d.alias("class"),
                                               null_d.alias("predicted"), F.col("accuracy").alias("value"))

@@ -51,7 +51,7 @@ FROM cls a CROSS JOIN cls b LEFT JOIN cnt ON cnt.label = a.c AND cnt.prediction
 
 def binary_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area of 'class index above 0.5' scored by the predicted index."""
-    return ev.binary_areas_from_counts(ev.confusion_counts(reviewed(spark, folder))) \
+    return ev.binary_areas_from_counts(ev.settled_counts(reviewed(spark, folder))) \
         .select(F.col("roc_auc").alias("area_under_roc"))
 
 
@@ -76,7 +76,7 @@ FROM ({_BINARY_CURVE_SQL})
 
 def binary_pr_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Precision-recall area on the same basis as the binary ROC area."""
-    return ev.binary_areas_from_counts(ev.confusion_counts(reviewed(spark, folder))) \
+    return ev.binary_areas_from_counts(ev.settled_counts(reviewed(spark, folder))) \
         .select(F.col("pr_auc").alias("area_under_pr"))
 
 
@@ -103,7 +103,7 @@ FROM s
 
 def class_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """One-vs-rest ROC points per true class from hard predictions."""
-    return ev.class_roc_points(ev.confusion_counts(reviewed(spark, folder)))
+    return ev.class_roc_points(ev.settled_counts(reviewed(spark, folder)))
 
 
 CLASS_ROC_CURVE_SQL = f"""
@@ -116,7 +116,7 @@ UNION ALL SELECT class, CASE WHEN has_middle THEN 2 ELSE 1 END, 1.0, 1.0 FROM m
 
 def class_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Area under each class's one-vs-rest ROC curve from hard predictions."""
-    return ev.class_roc_areas(ev.confusion_counts(reviewed(spark, folder)))
+    return ev.class_roc_areas(ev.settled_counts(reviewed(spark, folder)))
 
 
 CLASS_ROC_AUC_SQL = f"SELECT class, (1 + tpr - fpr) / 2 AS auc FROM ({_CLASS_RATES_SQL})"
@@ -124,7 +124,7 @@ CLASS_ROC_AUC_SQL = f"SELECT class, (1 + tpr - fpr) / 2 AS auc FROM ({_CLASS_RAT
 
 def class_pr_curve(spark: SparkSession, folder: str) -> DataFrame:
     """One-vs-rest precision-recall points per true class from hard predictions."""
-    return ev.class_pr_points(ev.confusion_counts(reviewed(spark, folder)))
+    return ev.class_pr_points(ev.settled_counts(reviewed(spark, folder)))
 
 
 CLASS_PR_CURVE_SQL = f"""
@@ -137,7 +137,7 @@ UNION ALL SELECT class, CASE WHEN has_middle THEN 2 ELSE 1 END, 1.0, prevalence
 
 def class_pr_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Trapezoid area under each class's one-vs-rest precision-recall points."""
-    return ev.class_pr_areas(ev.confusion_counts(reviewed(spark, folder)))
+    return ev.class_pr_areas(ev.settled_counts(reviewed(spark, folder)))
 
 
 CLASS_PR_AUC_SQL = f"""

@@ -182,7 +182,7 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_model(spark, folder)
     _, test = split_corpus(read_table(spark, folder, "labelled_news"))
     scored = score(model, test)
-    counts = ev.confusion_counts(scored, "indexed_label", "prediction")
+    counts = ev.settled_counts(scored, "indexed_label", "prediction")
     null_d = F.lit(None).cast("double")
     acc = ev.accuracy_from_counts(counts).select(F.lit("accuracy").alias("metric"), null_d.alias("class"),
                                                  null_d.alias("predicted"), F.col("accuracy").alias("value"))
