@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from conftest import assert_same, duck, spark_rows
 from tidings.operators import messages as message_ops
 from tidings.operators import responses as response_ops
 from tidings.plans import evaluation, model, messages
@@ -100,3 +100,18 @@ def test_live_counts_equal_batch(spark, folder):
     names = {r["review_id"]: r for r in evaluation.sentiment_names(spark, folder).collect()}
     by_pred = {r["prediction"]: r["sentiment"] for r in names.values()}
     assert {k: v[0] for k, v in got.items()} == by_pred
+
+
+SQL_CASES = [
+    ("restart_ingest", ingest.restart_ingest, ingest.RESTART_INGEST_SQL),
+    ("replay_topic", ingest.replay_topic, ingest.REPLAY_TOPIC_SQL),
+    ("poll_to_archive", ingest.poll_to_archive, ingest.POLL_TO_ARCHIVE_SQL),
+    ("subscribe_latest", ingest.subscribe_latest, ingest.SUBSCRIBE_LATEST_SQL),
+    ("topic_titles_to_table", titles.topic_titles_to_table, titles.TOPIC_TITLES_TO_TABLE_SQL),
+    ("live_sentiment_counts", live.live_sentiment_counts, live.LIVE_SENTIMENT_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_streams_match_sql(spark, folder, name, job, sql):
+    assert_same(job(spark, folder), duck(folder), sql)

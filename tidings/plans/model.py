@@ -243,7 +243,10 @@ def score_archive(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_model(spark, folder)
     rows = archive_rows(spark, folder)
     texts = read_table(spark, folder, "headline_archive").where(F.col("news").isNotNull()).select("news").distinct()
-    per_headline = score(model, texts).select("news", "prediction", "sentiment")
+    # Checkpointing the scored headlines keeps the optimizer from moving the
+    # forward pass above the join (it depends only on the join key), so each
+    # distinct headline is scored exactly once for both outputs below.
+    per_headline = score(model, texts).select("news", "prediction", "sentiment").checkpoint(eager=True)
     scored = rows.join(per_headline, "news").select("timestamp", "news", "file_path", "prediction", "sentiment")
     run = run_folder(spark, "score_archive")
     prediction_share(scored.select("prediction", "sentiment"), "prediction") \

@@ -158,3 +158,38 @@ def live_poll_stream(spark: SparkSession, requests: DataFrame, transport, target
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     return (ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).start())
+
+
+RESTART_INGEST_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value FROM news_messages WHERE topic = 'raw_news'
+"""
+
+REPLAY_TOPIC_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value FROM news_messages
+           WHERE topic = 'news'),
+t AS (SELECT *, try(decode(value)) AS txt FROM m),
+p AS (SELECT *, coalesce(try(json_type(txt)) = 'OBJECT', false) AS ok FROM t)
+SELECT kafka_partition, kafka_offset, kafka_ts, NOT ok AS is_corrupt,
+       CASE WHEN ok AND try(json_type(txt, '$.title')) = 'VARCHAR' THEN json_extract_string(txt, '$.title') END
+         AS title,
+       CASE WHEN ok AND try(json_type(txt, '$.source.name')) = 'VARCHAR'
+            THEN json_extract_string(txt, '$.source.name') END AS source_name
+FROM p
+"""
+
+POLL_TO_ARCHIVE_SQL = """
+WITH u AS (SELECT requested_at, CAST(json_extract(body, '$.articles') AS JSON[]) AS articles FROM feed_responses
+           WHERE status_code = 200 AND try(json_type(body)) = 'OBJECT'
+             AND try(json_type(body, '$.articles')) = 'ARRAY'),
+a AS (SELECT requested_at, unnest(articles) AS article FROM u)
+SELECT requested_at AS timestamp,
+       CASE WHEN try(json_type(article, '$.title')) = 'VARCHAR' THEN json_extract_string(article, '$.title') END
+         AS news
+FROM a
+"""
+
+POLL_HEADLINE_STREAM_SQL = POLL_TO_ARCHIVE_SQL
+
+SUBSCRIBE_LATEST_SQL = """
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, value FROM news_messages WHERE false
+"""

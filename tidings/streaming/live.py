@@ -42,3 +42,12 @@ def live_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     run_available(live_counts(stream_table(spark, folder, "reviewed_predictions"), names, table,
                               f"{run}/checkpoint", catch_up=True))
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{run}/counts/current")
+
+
+LIVE_SENTIMENT_COUNTS_SQL = """
+WITH idx AS (
+  SELECT label, CAST(row_number() OVER (ORDER BY count DESC, label ASC) - 1 AS DOUBLE) AS label_index
+  FROM (SELECT label, count(*) AS count FROM labelled_news WHERE label IS NOT NULL GROUP BY label)),
+c AS (SELECT prediction, count(*) AS count FROM reviewed_predictions GROUP BY prediction)
+SELECT c.prediction, idx.label AS sentiment, c.count FROM c LEFT JOIN idx ON idx.label_index = c.prediction
+"""

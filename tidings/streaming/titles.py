@@ -61,14 +61,23 @@ def titles_to_table(records: DataFrame, table, quarantine, checkpoint: str, topi
             .trigger(**_trigger(interval, catch_up)).start())
 
 
-def score_batch(model: PipelineModel, good: DataFrame) -> DataFrame:
-    """Scores the good records of one batch, each distinct title once."""
+def score_titles(model: PipelineModel, good: DataFrame) -> DataFrame:
+    """Prediction and sentiment of each distinct title among ``good`` records."""
     titles = good.select(F.col("title").alias("news")).distinct()
-    scored = score(model, titles).select(F.col("news").alias("title"), "prediction", "sentiment")
+    return score(model, titles).select(F.col("news").alias("title"), "prediction", "sentiment")
+
+
+def attach_scores(good: DataFrame, scored: DataFrame) -> DataFrame:
+    """Good records with the scores of their titles."""
     return good.join(scored, "title").select(
         "kafka_partition", "kafka_offset", "title", "source_name", "url", "published_at", "prediction", "sentiment")
 
 
+def score_batch(model: PipelineModel, good: DataFrame) -> DataFrame:
+    """Scores the good records of one batch, each distinct title once."""
+    return attach_scores(good, score_titles(model, good))
+
+
 def scored_titles_to_table(records: DataFrame, model: PipelineModel, table, quarantine, checkpoint: str,
                            topic: str = "raw_news", interval: str = BATCH_INTERVAL,
                            catch_up: bool = False) -> StreamingQuery:
@@ -78,8 +87,12 @@ def scored_titles_to_table(records: DataFrame, model: PipelineModel, table, quar
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good, bad = _split_batch(batch)
-        table.write_batch(score_batch(model, good), batch_id)
+        # Cached so the forward pass runs once per distinct title, not per record
+        # after the join; released with the micro-batch.
+        scored = score_titles(model, good).persist()
+        table.write_batch(attach_scores(good, scored), batch_id)
         quarantine.write_batch(bad, batch_id)
+        scored.unpersist()
         batch.unpersist()
 
     return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -106,3 +119,12 @@ def score_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
                                              quarantine, f"{run}/checkpoint", catch_up=True))
     return table.read(spark, SCORED_SCHEMA).select(
         "kafka_partition", "kafka_offset", "title", "source_name", "url", "published_at", "prediction", "sentiment")
+
+
+TOPIC_TITLES_TO_TABLE_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value FROM news_messages
+           WHERE topic = 'raw_news'),
+t AS (SELECT *, try(decode(value)) AS txt FROM m)
+SELECT kafka_partition, kafka_offset, json_extract_string(txt, '$.title') AS processed_text
+FROM t WHERE try(json_type(txt)) = 'OBJECT' AND try(json_type(txt, '$.title')) = 'VARCHAR'
+"""
