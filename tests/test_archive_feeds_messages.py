@@ -53,6 +53,7 @@ def test_quantiles_have_bounded_rank_error(spark, folder):
 
 
 def test_feed_response_cases(spark):
+    # Made-up responses, including deliberately broken bodies.
     ts = datetime.datetime(2026, 3, 2, 0, 0)
     rows = [(1, 200, '{"articles":[{"title":"A"},{"title":"A"}]}'), (2, 200, '{"articles":[{"title":null},{}]}'),
             (3, 200, '{"articles":[]}'), (4, 200, '{}'), (5, 200, '{bad'), (6, 429, '{"articles":[{"title":"B"}]}'),

@@ -91,3 +91,16 @@ def test_mlp_loss_history(spark, folder):
     assert [r["iteration"] for r in hist] == list(range(len(hist)))
     losses = [r["loss"] for r in hist]
     assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:])) and losses[-1] < losses[0]
+
+
+def test_sentiment_by_day_totals(spark, folder, trained):
+    from tidings.plans import archive
+    by_day = M.headline_sentiment_by_day(spark, folder).collect()
+    volume = {r["day"]: r for r in archive.daily_headline_volume(spark, folder).collect()}
+    totals = {}
+    for r in by_day:
+        h, n = totals.get(r["day"], (0, 0))
+        totals[r["day"]] = (h + r["headlines"], n + r["polled_rows"])
+    for day, (h, n) in totals.items():
+        assert h == volume[day]["headlines"]
+        assert n == volume[day]["rows"] - volume[day]["null_titles"]

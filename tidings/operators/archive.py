@@ -99,9 +99,10 @@ def partition_by_date(archive: DataFrame, target: str) -> None:
     No shuffle: the archive is appended in poll order, so each input split
     spans few days and its task writes few partition folders; a busy day is
     spread over many tasks instead of one.  ``maxRecordsPerFile`` caps files.
+    ``target`` must not exist yet.
     """
     (archive.withColumn("poll_date", utc_day("timestamp"))
-     .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
+     .write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("poll_date").parquet(target))
 
 

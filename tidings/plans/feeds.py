@@ -80,8 +80,8 @@ def feed_to_topic(spark: SparkSession, folder: str, target: broker.Topic | None
     run = run_folder(spark, "feed_to_topic")
     topic = target or broker.FolderTopic(f"{run}/topic", "raw_news")
     topic.publish(messages.select("value"))
-    ops.corrupt_responses(resp).write.mode("overwrite").parquet(f"{run}/corrupt_responses")
-    ops.skipped_by_status(resp).write.mode("overwrite").parquet(f"{run}/skipped_by_status")
+    ops.corrupt_responses(resp).write.parquet(f"{run}/corrupt_responses")
+    ops.skipped_by_status(resp).write.parquet(f"{run}/skipped_by_status")
     return messages
 
 

@@ -29,11 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import evaluation as ev
-from tidings.operators.archive import with_file_path
+from tidings.operators.archive import utc_day, with_file_path
 from tidings.operators.predictions import prediction_share
 from tidings.operators.features import NUM_FEATURES, hasher, tokenizer
 from tidings.operators.split import train_test
-from tidings.session import local_path, run_folder, work_folder
+from tidings.session import local_path, path_exists, run_folder, work_folder
 from tidings.sources.tables import HEADLINE_ARCHIVE, read_table, table_path
 
 
@@ -134,13 +134,6 @@ def save(pipeline: Pipeline, model: PipelineModel, paths: dict[str, str]) -> Non
     model.write().overwrite().save(paths["model"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def train_and_save(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Trains on the train split, saves pipeline and model, writes the hold-out accuracy.
 
@@ -160,7 +153,7 @@ def train_and_save(spark: SparkSession, folder: str, settings: ModelSettings = D
 def saved_model(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """The saved fitted model of ``folder``, trained and saved first when absent."""
     paths = model_paths(spark, folder, settings)
-    if not _exists(spark, paths["done"]):
+    if not path_exists(spark, paths["done"]):
         train_and_save(spark, folder, settings)
     return PipelineModel.load(paths["model"])
 
@@ -249,8 +242,7 @@ def score_archive(spark: SparkSession, folder: str) -> DataFrame:
     per_headline = score(model, texts).select("news", "prediction", "sentiment").checkpoint(eager=True)
     scored = rows.join(per_headline, "news").select("timestamp", "news", "file_path", "prediction", "sentiment")
     run = run_folder(spark, "score_archive")
-    prediction_share(scored.select("prediction", "sentiment"), "prediction") \
-        .write.mode("overwrite").parquet(f"{run}/prediction_share")
+    prediction_share(scored.select("prediction", "sentiment"), "prediction").write.parquet(f"{run}/prediction_share")
     return scored
 
 
@@ -267,3 +259,17 @@ def unique_headline_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     scored = score(model, per_headline)
     return (scored.groupBy("sentiment")
             .agg(F.count(F.lit(1)).alias("headlines"), F.sum("rows").cast("long").alias("polled_rows")))
+
+
+def headline_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC poll day and predicted sentiment: distinct headlines and polled rows.
+
+    Rows collapse to (day, headline) first, each distinct headline is scored
+    once, and the day totals are summed from the collapsed rows.
+    """
+    model = saved_model(spark, folder)
+    per_day = (read_table(spark, folder, "headline_archive").where(F.col("news").isNotNull())
+               .groupBy(utc_day("timestamp").alias("day"), "news").agg(F.count(F.lit(1)).alias("rows")))
+    scored = score(model, per_day.select("news").distinct()).select("news", "sentiment").checkpoint(eager=True)
+    return (per_day.join(scored, "news").groupBy("day", "sentiment")
+            .agg(F.count(F.lit(1)).alias("headlines"), F.sum("rows").cast("long").alias("polled_rows")))

@@ -37,6 +37,9 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_labelled_csv(corpus: DataFrame, path: str) -> None:
-    """Writes (label, news) as headerless CSV that :func:`read_labelled_csv` reads back exactly."""
+    """Writes (label, news) as headerless CSV that :func:`read_labelled_csv` reads back exactly.
+
+    ``path`` must not exist yet.
+    """
     opts = {k: v for k, v in _OPTIONS.items() if k not in ("multiLine", "mode")}
-    corpus.select("label", "news").write.mode("overwrite").options(**opts).csv(path)
+    corpus.select("label", "news").write.mode("errorifexists").options(**opts).csv(path)

@@ -19,7 +19,7 @@ from tidings.operators.responses import headline_rows
 from tidings.session import run_folder
 from tidings.sources.feed import fetch
 from tidings.sources.tables import HEADLINE_ARCHIVE, NEWS_MESSAGES, stream_table
-from tidings.streaming.sinks import run_available
+from tidings.streaming.sinks import FolderTable, run_available
 
 POLL_INTERVAL = "600 seconds"
 
@@ -127,7 +127,7 @@ def subscribe_latest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "subscribe_latest")
     records = spark.read.schema(NEWS_MESSAGES).parquet(f"{folder.rstrip('/')}/news_messages.parquet")
     ends = end_offsets(records)
-    ends.write.mode("overwrite").parquet(f"{run}/start_offsets")
+    ends.write.parquet(f"{run}/start_offsets")
     start = spark.read.parquet(f"{run}/start_offsets")
     stream = stream_table(spark, folder, "news_messages").where(F.col("topic") == "raw_news")
     delivered = after_end_offsets(dedup_messages(stream), start)

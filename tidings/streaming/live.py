@@ -41,7 +41,7 @@ def live_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     table = FolderTable(f"{run}/counts")
     run_available(live_counts(stream_table(spark, folder, "reviewed_predictions"), names, table,
                               f"{run}/checkpoint", catch_up=True))
-    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{run}/counts/current")
+    return table.latest(spark, COUNTS_SCHEMA)
 
 
 LIVE_SENTIMENT_COUNTS_SQL = """

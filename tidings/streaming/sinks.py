@@ -1,12 +1,13 @@
 """Micro-batch table sinks and query runners.
 
 ``foreachBatch`` hands every micro-batch to a writer together with its batch
-id.  ``FolderTable`` writes each batch to its own ``batch_id=N`` folder with
-overwrite, so a batch replayed after a failure replaces its first attempt and
-the table holds every committed batch exactly once.  ``JdbcTable`` appends to
-a relational table through Spark's JDBC writer (batched inserts, one
-transaction per partition); a replayed batch can insert twice there, so its
-rows carry their broker position for downstream de-duplication.
+id.  ``FolderTable`` writes each batch to its own ``batch_id=N`` folder; a
+batch replayed after a failure finds its folder committed (``_SUCCESS``) and
+is skipped, since a batch id always carries the same input, so the table
+holds every committed batch exactly once and nothing is ever deleted.
+``JdbcTable`` appends to a relational table through Spark's JDBC writer
+(batched inserts, one transaction per partition); a replayed batch can insert
+twice there, so its rows carry their broker position for de-duplication.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidings.session import path_exists
+
 
 @dataclass
 class FolderTable:
@@ -24,17 +28,30 @@ class FolderTable:
     path: str
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        target = f"{self.path}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("append").parquet(target)
 
     def replace(self, batch: DataFrame, batch_id: int) -> None:
-        """Replaces the whole table with ``batch`` (for complete-mode results)."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/current")
+        """Publishes a complete result as snapshot ``batch_id``; readers take the latest."""
+        self.write_batch(batch, batch_id)
+
+    def _rows(self, spark: SparkSession, schema: str) -> DataFrame:
+        full = f"{schema}, batch_id bigint"
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(self.path)
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Every committed batch (the ``batch_id`` column is dropped)."""
+        return self._rows(spark, schema).drop("batch_id")
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path)
+    def latest(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The newest snapshot written by :meth:`replace`."""
+        rows = self._rows(spark, schema)
+        newest = rows.agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(newest, "batch_id").drop("batch_id")
 
 
 @dataclass
@@ -54,7 +71,7 @@ class JdbcTable:
         props = {"truncate": "true", **self.properties}
         batch.write.jdbc(self.url, self.table, mode="overwrite", properties=props)
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
 
 
