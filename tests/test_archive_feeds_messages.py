@@ -96,3 +96,14 @@ def test_partitioned_archive_prunes(spark, folder, tmp_path):
     assert "PartitionFilters" in plan and "poll_date" in plan
     files = [r[0] for r in one_day.select(F.input_file_name()).distinct().collect()]
     assert files and all("poll_date=2026-03-03" in f for f in files)
+
+
+def test_feed_to_topic_publishes_every_article(spark, folder):
+    out = feeds.feed_to_topic(spark, folder)
+    rows = out.collect()
+    expected = sum(r["article_count"] for r in feeds.filter_ok_responses(spark, folder).collect())
+    assert len(rows) == expected
+    for r in rows[:200]:
+        article = json.loads(bytes(r["value"]).decode("utf-8"))
+        title = article.get("title") if isinstance(article, dict) else None
+        assert r["title"] == (title if isinstance(title, str) else None)

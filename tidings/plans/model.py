@@ -109,6 +109,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     Rows need a ``news`` column without nulls; a ``label`` column is indexed
     when present and ignored otherwise.  Feature vectors are dropped.
     """
+    if not rows.isStreaming:
+        # The forward pass is CPU-heavy while its input is small in bytes, so
+        # AQE would coalesce it into a few tasks; spread it over every core.
+        rows = rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1))
     out = model.transform(rows)
     named = IndexToString(inputCol="prediction", outputCol="sentiment", labels=labels_of(model)).transform(out)
     return (named.withColumn("probability", vector_to_array("probability"))
