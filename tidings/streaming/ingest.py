@@ -23,6 +23,8 @@ from tidings.streaming.sinks import FolderTable, run_available
 
 POLL_INTERVAL = "600 seconds"
 
+LANDED_RESPONSES = "request_id bigint, requested_at timestamp, status_code int, body string, response_id bigint"
+
 LANDED_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary"
 REPLAY_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, is_corrupt boolean, "
                  "title string, source_name string")
@@ -141,19 +143,20 @@ def live_poll_stream(spark: SparkSession, requests: DataFrame, transport, target
     """Polls the feed for every configured request once per ``interval`` and archives the titles.
 
     A one-row-per-tick rate stream drives the cadence; each micro-batch
-    fetches all requests on the executors, lands the raw responses next to
-    the archive (a live feed cannot be replayed) and appends their titles.
-    A batch re-run after a failure overwrites its own folders.
+    fetches all requests on the executors, lands the raw responses first (a
+    live feed cannot be replayed) and appends the titles parsed from them.
+    A batch whose folders are already committed is not written again.
     """
+    raw, archive = FolderTable(f"{target}/responses"), FolderTable(f"{target}/archive")
+
     def poll(ticks: DataFrame, batch_id: int) -> None:
         if ticks.isEmpty():
             return
         fetched = fetch(requests, transport).withColumn("response_id", F.col("request_id"))
-        fetched = fetched.withColumnRenamed("fetched_at", "requested_at")
-        fetched.persist()
-        fetched.write.mode("overwrite").parquet(f"{target}/_responses/batch_id={batch_id}")
-        headline_rows(fetched).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        fetched.unpersist()
+        raw.write_batch(fetched.withColumnRenamed("fetched_at", "requested_at"), batch_id)
+        # Titles are parsed from the landed copy, so each request is fetched once.
+        landed = spark.read.schema(LANDED_RESPONSES).parquet(f"{raw.path}/batch_id={batch_id}")
+        archive.write_batch(headline_rows(landed), batch_id)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     return (ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)
