@@ -72,3 +72,9 @@ def test_live_poll_stream(spark, tmp_path):
     assert {r["news"] for r in archive.select("news").distinct().collect()} == {"Made-up headline", None}
     responses = spark.read.parquet(f"{target}/responses")
     assert {r["status_code"] for r in responses.select("status_code").distinct().collect()} == {200, 429}
+
+
+def test_replay_matches_sql(spark, folder):
+    from conftest import assert_same, duck
+    assert_same(feeds.fetch_feed(spark, folder), duck(folder), feeds.FETCH_FEED_SQL)
+    assert_same(feeds.fetch_titles(spark, folder), duck(folder), feeds.FETCH_TITLES_SQL)

@@ -97,3 +97,22 @@ def fetch_feed(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 100 titles per configured request, or null when its fetch failed."""
     return feed.titles_or_null(fetch_feed(spark, folder))
+
+
+FETCH_FEED_SQL = """
+WITH l AS (SELECT request_id, requested_at, status_code, body,
+                  row_number() OVER (PARTITION BY request_id ORDER BY requested_at DESC, response_id DESC) AS k
+           FROM feed_responses)
+SELECT r.request_id, l.requested_at AS fetched_at, l.status_code, l.body
+FROM feed_requests r LEFT JOIN l ON l.request_id = r.request_id AND l.k = 1
+"""
+
+FETCH_TITLES_SQL = f"""
+WITH f AS ({FETCH_FEED_SQL}),
+u AS (SELECT request_id, CAST(json_extract(body, '$.articles') AS JSON[]) AS articles FROM f
+      WHERE status_code = 200 AND try(json_type(body)) = 'OBJECT' AND try(json_type(body, '$.articles')) = 'ARRAY')
+SELECT f.request_id,
+       [CASE WHEN try(json_type(a, '$.title')) = 'VARCHAR' THEN json_extract_string(a, '$.title') END
+        FOR a IN u.articles[1:100]] AS titles
+FROM f LEFT JOIN u ON u.request_id = f.request_id
+"""

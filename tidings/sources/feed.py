@@ -87,10 +87,12 @@ def replay(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The latest recorded response of each request, in the shape ``fetch`` returns.
 
     Responses are reduced to one per request before the join (``max_by`` keeps
-    only the running latest), so the join sees one row per request.
+    only the running latest; the response id breaks ties), so the join sees one
+    row per request.
     """
+    order = F.struct("requested_at", "response_id")
     latest = (responses.groupBy("request_id")
-              .agg(F.max_by(F.struct("requested_at", "status_code", "body"), "requested_at").alias("r")))
+              .agg(F.max_by(F.struct("requested_at", "status_code", "body"), order).alias("r")))
     return (requests.join(latest, "request_id", "left")
             .select("request_id", F.col("r.requested_at").alias("fetched_at"),
                     F.col("r.status_code").alias("status_code"), F.col("r.body").alias("body")))
