@@ -78,3 +78,39 @@ def test_replay_matches_sql(spark, folder):
     from conftest import assert_same, duck
     assert_same(feeds.fetch_feed(spark, folder), duck(folder), feeds.FETCH_FEED_SQL)
     assert_same(feeds.fetch_titles(spark, folder), duck(folder), feeds.FETCH_TITLES_SQL)
+
+
+def write_canned_feed(folder) -> str:
+    """A made-up feed body stored under the exact URL the transport builds for one request."""
+    base = f"file://{folder}/top"
+    url = feed.HttpTransport(base).url("us", "business", 100)
+    with open(url[len("file://"):], "w", encoding="utf-8") as out:
+        out.write('{"articles": [{"title": "Made-up headline"}]}')
+    return base
+
+
+def test_feed_data_source_batch_and_stream(spark, tmp_path):
+    import json as _json
+
+    from tidings.sources.feed_source import HeadlineFeedSource
+    spark.dataSource.register(HeadlineFeedSource)
+    base = write_canned_feed(tmp_path)
+    reqs = _json.dumps([{"request_id": 1, "country": "us", "category": "business", "page_size": 100},
+                        {"request_id": 2, "country": "zz", "category": None, "page_size": None}])
+    batch = {r["request_id"]: r for r in spark.read.format("headline_feed").option("base_url", base)
+             .option("requests", reqs).load().collect()}
+    assert batch[1]["status_code"] == 200 and "Made-up headline" in batch[1]["body"]
+    assert batch[2]["status_code"] is None and batch[2]["body"] is None
+    stream = (spark.readStream.format("headline_feed").option("base_url", base).option("requests", reqs)
+              .option("interval_s", "1").load())
+    target, ckpt = str(tmp_path / "polls"), str(tmp_path / "ckpt")
+    q = (stream.writeStream.format("parquet").option("path", target).option("checkpointLocation", ckpt)
+         .trigger(processingTime="1 second").start())
+    deadline = time.time() + 60
+    try:
+        while time.time() < deadline and not any(p["numInputRows"] > 0 for p in q.recentProgress):
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    polled = spark.read.parquet(target)
+    assert polled.where("request_id = 1 AND status_code = 200").count() >= 1
