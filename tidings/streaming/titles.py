@@ -4,7 +4,8 @@ Records are de-duplicated by broker position (state kept in the checkpoint),
 then every micro-batch is split into good records, whose title is a JSON
 string, and bad ones, which go to a quarantine table with their reason.
 Both tables are written by ``foreachBatch``; the default ``FolderTable``
-replaces a replayed batch, so each good record lands exactly once.
+skips a replayed batch that is already committed, so each good record lands
+exactly once.
 """
 
 from __future__ import annotations
