@@ -85,12 +85,15 @@ def test_score_archive_and_unique_counts(spark, folder, trained):
     assert scored.join(direct, "news").where(F.col("prediction") != F.col("direct")).count() == 0
 
 
-def test_mlp_loss_history(spark, folder):
-    hist = M.mlp_train(spark, folder).orderBy("iteration").collect()
+def test_mlp_loss_history_and_training_accuracy(spark, folder):
+    rows, fitted = M.fit_complete_rows(spark, folder)
+    hist = M.loss_history(fitted, spark).orderBy("iteration").collect()
     assert 0 < len(hist) <= 51
     assert [r["iteration"] for r in hist] == list(range(len(hist)))
     losses = [r["loss"] for r in hist]
     assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:])) and losses[-1] < losses[0]
+    scored = M.score(fitted, rows).select("indexed_label", "prediction").collect()
+    assert sum(r["indexed_label"] == r["prediction"] for r in scored) / len(scored) >= 0.85
 
 
 def test_sentiment_by_day_totals(spark, folder, trained):

@@ -213,14 +213,26 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return test.select("news").join(per_text, "news")
 
 
-def mlp_train(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fits the network on all complete corpus rows and returns the loss per L-BFGS iteration."""
+def fit_complete_rows(spark: SparkSession, folder: str,
+                      settings: ModelSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, PipelineModel]:
+    """The complete corpus rows and the pipeline fitted on all of them."""
     rows = complete_rows(read_table(spark, folder, "labelled_news"))
-    _, model = fit(rows, settings)
-    history = list(model.stages[-1].summary().objectiveHistory)
+    _, fitted = fit(rows, settings)
+    return rows, fitted
+
+
+def loss_history(fitted: PipelineModel, spark: SparkSession) -> DataFrame:
+    """(iteration, loss) of the network's L-BFGS run; iteration 0 is the starting point."""
+    history = list(fitted.stages[-1].summary().objectiveHistory)
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
 
 
+def mlp_train(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Fits the network on all complete corpus rows and returns the loss per L-BFGS iteration."""
+    _, fitted = fit_complete_rows(spark, folder, settings)
+    return loss_history(fitted, spark)
+
+
 def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows with text, tagged with their source file."""
     raw = spark.read.schema(HEADLINE_ARCHIVE).parquet(table_path(folder, "headline_archive"))
