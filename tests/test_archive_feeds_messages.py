@@ -107,3 +107,13 @@ def test_feed_to_topic_publishes_every_article(spark, folder):
         article = json.loads(bytes(r["value"]).decode("utf-8"))
         title = article.get("title") if isinstance(article, dict) else None
         assert r["title"] == (title if isinstance(title, str) else None)
+
+
+def test_latest_by_file(spark, tmp_path):
+    rows = spark.createDataFrame([(datetime.datetime(2026, 3, 2, h), f"t{h}") for h in range(6)],
+                                 "timestamp timestamp, news string")
+    rows.repartition(3).write.parquet(str(tmp_path / "a"))
+    tagged = archive.tag_source_files(spark, str(tmp_path / "a"))
+    top = archive_ops.latest_by_file(tagged, 2).collect()
+    assert [r["rank"] for r in top] == [1, 2]
+    assert top[0]["file_path"] == max(r["file_path"] for r in tagged.collect())

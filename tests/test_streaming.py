@@ -115,3 +115,17 @@ SQL_CASES = [
 @pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_streams_match_sql(spark, folder, name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_dedup_with_watermark_keeps_copies_within_delay(spark, folder, tmp_path):
+    landing, chunks = staged(spark, folder, "news_messages", tmp_path, parts=2)
+    for chunk in chunks:
+        chunk.write.mode("append").parquet(landing)
+    stream = message_ops.dedup_messages(stream_folder(spark, landing, "news_messages", max_files_per_trigger=1),
+                                        watermark="3650 days")
+    target, ckpt = str(tmp_path / "dedup_wm"), str(tmp_path / "ckpt_wm")
+    run_available(stream.writeStream.format("parquet").option("path", target)
+                  .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    got = spark.read.parquet(target)
+    want = messages.dedup_messages(spark, folder)
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))

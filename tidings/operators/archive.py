@@ -34,6 +34,19 @@ def latest_headlines(archive: DataFrame, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "timestamp", "news")
 
 
+def latest_by_file(rows_with_paths: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` rows of the greatest data-file paths (then newest, then by text).
+
+    For archives whose file names sort in write order; Spark names its files
+    by partition and a random id, so :func:`latest_headlines` (poll time) is
+    the dependable order.
+    """
+    order = [F.col("file_path").desc(), F.col("timestamp").desc(), F.col("news").asc_nulls_last()]
+    top = rows_with_paths.select("timestamp", "news", "file_path").orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "timestamp", "news", "file_path")
+
+
 def headline_first_seen(archive: DataFrame) -> DataFrame:
     """Per distinct non-null headline: first and last poll time, distinct polls and rows."""
     return (archive.where(F.col("news").isNotNull())
