@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators.common import attach_row
 from tidings.operators.curves import curve_areas
+from tidings.session import checkpointed
 
 
 def counted_rows(scored: DataFrame, label: str = "label") -> DataFrame:
@@ -36,7 +37,7 @@ def settled_counts(scored: DataFrame, label: str = "label", prediction: str = "p
     read would otherwise re-scan the scored rows; the aggregate has at most
     k x k rows, so the checkpoint is tiny and cuts the lineage.
     """
-    return confusion_counts(scored, label, prediction).checkpoint(eager=True)
+    return checkpointed(confusion_counts(scored, label, prediction))
 
 
 def accuracy_from_counts(counts: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def one_vs_rest(scored: DataFrame, key: str = "review_id", label: str = "label",
     every row by broadcast and exploded.
     """
     rows = counted_rows(scored, label)
-    classes = rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes")).checkpoint()
+    classes = checkpointed(rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes")))
     return (attach_row(rows, classes)
             .select(key, label, prediction, F.explode("classes").alias("class"))
             .select(key, "class",
@@ -180,7 +181,7 @@ def probability_areas(scored: DataFrame, label: str = "label", probability: str
     bounds the distinct thresholds per class.
     """
     rows = scored.where(F.col(label).isNotNull() & F.col(probability).isNotNull())
-    classes = rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes")).checkpoint()
+    classes = checkpointed(rows.agg(F.array_sort(F.collect_set(F.col(label).cast("double"))).alias("classes")))
     per = (attach_row(rows, classes)
            .select(F.col(label).cast("double").alias("label"), probability, F.explode("classes").alias("class")))
     score = F.get(F.col(probability), F.col("class").cast("int"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.session import checkpointed
+
 RANK_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -53,7 +55,7 @@ def global_rank(rows: DataFrame, order: list, rank: str = "rank") -> DataFrame:
     """
     spark = rows.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    laid_out = checkpointed(rows.repartitionByRange(n, *order).sortWithinPartitions(*order))
     ids = laid_out.withColumn("_id", F.monotonically_increasing_id())
     ids = ids.withColumn("_part", F.shiftright(F.col("_id"), RANK_BITS))
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -33,7 +33,7 @@ from tidings.operators.archive import utc_day, with_file_path
 from tidings.operators.predictions import prediction_share
 from tidings.operators.features import NUM_FEATURES, hasher, tokenizer
 from tidings.operators.split import train_test
-from tidings.session import local_path, path_exists, run_folder, work_folder
+from tidings.session import checkpointed, local_path, path_exists, run_folder, work_folder
 from tidings.sources.tables import HEADLINE_ARCHIVE, read_table, table_path
 
 
@@ -255,7 +255,7 @@ def score_archive(spark: SparkSession, folder: str) -> DataFrame:
     # Checkpointing the scored headlines keeps the optimizer from moving the
     # forward pass above the join (it depends only on the join key), so each
     # distinct headline is scored exactly once for both outputs below.
-    per_headline = score(model, texts).select("news", "prediction", "sentiment").checkpoint(eager=True)
+    per_headline = checkpointed(score(model, texts).select("news", "prediction", "sentiment"))
     scored = rows.join(per_headline, "news").select("timestamp", "news", "file_path", "prediction", "sentiment")
     run = run_folder(spark, "score_archive")
     prediction_share(scored.select("prediction", "sentiment"), "prediction").write.parquet(f"{run}/prediction_share")
@@ -286,6 +286,6 @@ def headline_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_model(spark, folder)
     per_day = (read_table(spark, folder, "headline_archive").where(F.col("news").isNotNull())
                .groupBy(utc_day("timestamp").alias("day"), "news").agg(F.count(F.lit(1)).alias("rows")))
-    scored = score(model, per_day.select("news").distinct()).select("news", "sentiment").checkpoint(eager=True)
+    scored = checkpointed(score(model, per_day.select("news").distinct()).select("news", "sentiment"))
     return (per_day.join(scored, "news").groupBy("day", "sentiment")
             .agg(F.count(F.lit(1)).alias("headlines"), F.sum("rows").cast("long").alias("polled_rows")))

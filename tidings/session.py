@@ -84,3 +84,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def checkpointed(df):
+    """``df`` computed once and written to the shared checkpoint folder, lineage cut.
+
+    Makes sure the session's checkpoint folder is in place first, so a lost
+    executor never forces recomputation from the original scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
