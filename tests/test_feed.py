@@ -6,6 +6,7 @@ import sys
 import time
 from dataclasses import dataclass
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -114,3 +115,43 @@ def test_feed_data_source_batch_and_stream(spark, tmp_path):
         q.stop()
     polled = spark.read.parquet(target)
     assert polled.where("request_id = 1 AND status_code = 200").count() >= 1
+
+
+def test_feed_latency_against_brute_force(spark, folder):
+    import datetime as dt
+    import json as _json
+    got = {r["request_id"]: r for r in feeds.feed_latency(spark, folder).collect()}
+    first = {}
+    for r in feeds.responses(spark, folder).collect():
+        if r["status_code"] != 200 or r["body"] is None:
+            continue
+        try:
+            doc = _json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("articles"), list):
+            continue
+        for a in doc["articles"]:
+            a = a if isinstance(a, dict) else {}
+            key = a.get("url") if isinstance(a.get("url"), str) else a.get("title")
+            if not isinstance(key, str):
+                continue
+            pub = a.get("publishedAt")
+            try:
+                pub = dt.datetime.fromisoformat(pub.replace("Z", "+00:00")) if isinstance(pub, str) else None
+            except ValueError:
+                pub = None
+            polled = r["requested_at"].replace(tzinfo=dt.timezone.utc)
+            old = first.get((r["request_id"], key))
+            pubs = [p for p in ((old or (None, None))[1], pub) if p is not None]
+            first[(r["request_id"], key)] = (min(polled, old[0]) if old else polled, min(pubs) if pubs else None)
+    per_request = {}
+    for (req, _), (poll, pub) in first.items():
+        per_request.setdefault(req, []).append(None if pub is None else (poll - pub).total_seconds())
+    assert set(got) == set(per_request)
+    for req, delays in per_request.items():
+        timed = [d for d in delays if d is not None]
+        assert got[req]["articles"] == len(delays) and got[req]["timed_articles"] == len(timed)
+        if timed:
+            assert got[req]["mean_latency_s"] == pytest.approx(sum(timed) / len(timed), abs=1e-3)
+            assert got[req]["max_latency_s"] == pytest.approx(max(timed), abs=1e-3)

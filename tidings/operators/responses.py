@@ -109,3 +109,30 @@ def corrupt_responses(responses: DataFrame) -> DataFrame:
     """Status-200 responses whose body cannot be read as an article list."""
     return parsed_responses(responses).where(F.col("body_kind") == "corrupt") \
         .select("response_id", "request_id", "requested_at")
+
+
+def first_poll_latency(responses: DataFrame) -> DataFrame:
+    """Per request: articles seen, and the delay from publication to the first poll that carried them.
+
+    An article is keyed by its URL (its title when the URL is missing).  Each
+    (request, article) keeps its earliest poll, so re-polled articles count
+    once; the per-request median comes from a mergeable quantile sketch.
+    Delays are in seconds and can be negative for publication times stamped
+    after the poll.
+    """
+    articles = usable_responses(responses).select("request_id", "requested_at",
+                                                  F.explode("_articles").alias("a"))
+    keyed = articles.select(
+        "request_id", "requested_at",
+        F.coalesce(string_member(F.col("a"), "$.url"), string_member(F.col("a"), "$.title")).alias("article"),
+        string_member(F.col("a"), "$.publishedAt").try_cast("timestamp").alias("published_at"),
+    ).where(F.col("article").isNotNull())
+    first = (keyed.groupBy("request_id", "article")
+             .agg(F.min("requested_at").alias("first_poll"), F.min("published_at").alias("published_at")))
+    delay = ((F.unix_micros("first_poll") - F.unix_micros("published_at")) / 1e6).alias("latency_s")
+    timed = first.select("request_id", F.when(F.col("published_at").isNotNull(), delay).alias("latency_s"))
+    return (timed.groupBy("request_id")
+            .agg(F.count(F.lit(1)).alias("articles"), F.count("latency_s").alias("timed_articles"),
+                 F.avg("latency_s").alias("mean_latency_s"),
+                 F.percentile_approx("latency_s", 0.5, 10_000).alias("median_latency_s"),
+                 F.max("latency_s").alias("max_latency_s")))

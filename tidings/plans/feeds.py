@@ -116,3 +116,8 @@ SELECT f.request_id,
         FOR a IN u.articles[1:100]] AS titles
 FROM f LEFT JOIN u ON u.request_id = f.request_id
 """
+
+
+def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configured request, how long after publication its articles first reached a poll."""
+    return ops.first_poll_latency(responses(spark, folder))
