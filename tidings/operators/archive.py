@@ -10,7 +10,7 @@ distinct values across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import text_length
@@ -119,7 +119,7 @@ def partition_by_date(archive: DataFrame, target: str) -> None:
      .partitionBy("poll_date").parquet(target))
 
 
-def read_partitioned_archive(spark, target: str) -> DataFrame:
+def read_partitioned_archive(spark: SparkSession, target: str) -> DataFrame:
     """The date-partitioned archive read back: timestamp, news, poll_date."""
     return spark.read.parquet(target).select("timestamp", "news", "poll_date")
 
