@@ -11,9 +11,9 @@ from conftest import assert_same, duck, spark_rows
 from tidings.operators import messages as message_ops
 from tidings.operators import responses as response_ops
 from tidings.plans import evaluation, model, messages
-from tidings.sources.tables import read_table, stream_folder
+from tidings.sources.tables import read_table, stream_folder, stream_table
 from tidings.streaming import ingest, live, titles
-from tidings.streaming.sinks import run_available
+from tidings.streaming.sinks import FolderTable, run_available
 
 
 def staged(spark, folder, name, tmp_path, parts=3):
@@ -129,3 +129,12 @@ def test_dedup_with_watermark_keeps_copies_within_delay(spark, folder, tmp_path)
     got = spark.read.parquet(target)
     want = messages.dedup_messages(spark, folder)
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_stream_quarantine_equals_batch(spark, folder, tmp_path):
+    table, bad = FolderTable(str(tmp_path / "titles")), FolderTable(str(tmp_path / "bad"))
+    run_available(titles.titles_to_table(stream_table(spark, folder, "news_messages"), table, bad,
+                                         str(tmp_path / "ckpt"), catch_up=True))
+    got = bad.read(spark, "topic string, kafka_partition int, kafka_offset bigint, reason string, value_text string")
+    want = message_ops.quarantine(read_table(spark, folder, "news_messages")).where(F.col("topic") == "raw_news")
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
