@@ -19,6 +19,7 @@ L-BFGS step broadcasts the weights and tree-aggregates the gradient.
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -154,11 +155,19 @@ def train_and_save(spark: SparkSession, folder: str, settings: ModelSettings = D
     return scored.select("news", "label", "indexed_label", "prediction", "sentiment")
 
 
+_TRAINING_LOCK = threading.Lock()
+
+
 def saved_model(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
-    """The saved fitted model of ``folder``, trained and saved first when absent."""
+    """The saved fitted model of ``folder``, trained and saved first when absent.
+
+    Jobs submitted from several threads of one application share one
+    training run instead of racing to write the same model folder.
+    """
     paths = model_paths(spark, folder, settings)
-    if not path_exists(spark, paths["done"]):
-        train_and_save(spark, folder, settings)
+    with _TRAINING_LOCK:
+        if not path_exists(spark, paths["done"]):
+            train_and_save(spark, folder, settings)
     return PipelineModel.load(paths["model"])
 
 
