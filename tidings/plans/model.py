@@ -54,6 +54,9 @@ class ModelSettings:
 
 DEFAULT_SETTINGS = ModelSettings()
 
+# One training run at a time per application: jobs on several threads share it.
+_TRAINING_LOCK = threading.Lock()
+
 
 def sentiment_pipeline(num_classes: int, settings: ModelSettings = DEFAULT_SETTINGS) -> Pipeline:
     """The unfitted five-stage pipeline for ``num_classes`` classes."""
@@ -155,9 +158,6 @@ def train_and_save(spark: SparkSession, folder: str, settings: ModelSettings = D
     return scored.select("news", "label", "indexed_label", "prediction", "sentiment")
 
 
-_TRAINING_LOCK = threading.Lock()
-
-
 def saved_model(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """The saved fitted model of ``folder``, trained and saved first when absent.
 
@@ -173,7 +173,8 @@ def saved_model(spark: SparkSession, folder: str, settings: ModelSettings = DEFA
 
 def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Trains, saves and reports the classifier; returns the scored hold-out rows."""
-    return train_and_save(spark, folder)
+    with _TRAINING_LOCK:
+        return train_and_save(spark, folder)
 
 
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
