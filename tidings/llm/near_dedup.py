@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 12, 4
 SAMPLES = BANDS * BAND_SAMPLES
+LEADERSHIPS = 3  # orders in which buckets pick leaders, so a group is seen from several of its texts
 IDF_BITS = 15
 IDF_SHARE = 0.2
 WORDS = re.compile(r"[^\W_]+")
@@ -159,7 +160,8 @@ def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
         if open_members.isEmpty():
             return found if found is not None else nodes.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
         seats = F.pmod(F.xxhash64("node", "bucket"), F.lit(leaders))
-        heads = open_members.groupBy("bucket", seats.alias("seat")).agg(F.min("node").alias("leader")).drop("seat")
+        order = F.xxhash64("node", F.pmod("bucket", F.lit(LEADERSHIPS)))
+        heads = open_members.groupBy("bucket", seats.alias("seat")).agg(F.min_by("node", order).alias("leader")).drop("seat")
         met = open_members.join(heads, "bucket")
         pairs = met.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         scored = stored(pairs.join(nodes.select(F.col("node").alias("a"), F.col("samples").alias("left")), "a")
