@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,26 @@ def free_name(frame: DataFrame, wish: str) -> str:
     return wish
 
 
+def with_text(documents: DataFrame, frame: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``documents`` from ``frame``, with ``text`` as their text and its length in ``n_chars``, if they have that."""
+    changed = frame.withColumn("text", text)
+    if "n_chars" in documents.columns:
+        changed = changed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return changed.select(*[f"`{name}`" for name in documents.columns])
+
+
+def with_places(documents: DataFrame, found: Callable[[DataFrame], DataFrame], places: str) -> tuple[DataFrame, str]:
+    """``documents`` with what ``found`` returns for ``(doc, version, text)``, and that column's name.
+
+    ``doc`` is the id, or ``NO_ID`` without one; the version, a hash of the
+    text, tells rows of one id with different texts apart.
+    """
+    doc, version, name = (free_name(documents, wish) for wish in ("place_doc", "place_version", places))
+    keyed = documents.withColumns({doc: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), version: F.xxhash64("text")})
+    result = found(keyed.select(F.col(doc).alias("doc"), F.col(version).alias("version"), "text"))
+    return keyed.join(result.toDF(doc, version, name), [doc, version], "left"), name
+
+
 def crc_slot(key: str, slots: int) -> Column:
     """A stable slot of a row: the CRC-32 of its key as text, modulo ``slots``; null keys fall in slot 0."""
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(slots)), F.lit(0)).cast("int")
@@ -49,3 +69,15 @@ def slices(frames: Iterator[pd.DataFrame], column: str, chars: int = 4_000_000)
         sizes = frame[column].str.len().fillna(0).cumsum()
         for _, part in frame.groupby((sizes // chars).astype("int64"), sort=False):
             yield part
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """``(text, <label>)`` of at most ``max_rows`` labelled documents, picked by a hash of their ids.
+
+    The picked labels are so few that they are sent to every executor, and no
+    text is shuffled.  Of several labels for one id the largest counts; null
+    ids and labels are left out.
+    """
+    picked = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", label)

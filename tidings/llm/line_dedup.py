@@ -10,14 +10,14 @@ the settled keys, so frequent lines don't pile up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tidings.llm.common import NO_ID, slices, stored, table
+from tidings.llm.common import stored, table, with_places, with_text
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -93,34 +93,34 @@ def _long_key(line: Column, min_chars: int) -> Column:
     return F.when(F.char_length(line) >= min_chars, F.when(F.char_length(F.btrim(line, F.lit(BLANKS))) >= min_chars, _fingerprint(line_key(line))))
 
 
-def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in slices(frames, "text"):
-        rows = []
-        for text, positions in zip(frame["text"], frame["positions"]):
-            lines = (text or "").split("\n")
-            gone = set() if positions is None else set(positions)
-            rows.append((len(lines), len(gone), "\n".join(line for i, line in enumerate(lines) if i not in gone)))
-        yield pd.DataFrame(rows, columns=["n_lines", "n_dropped", "text"]).assign(doc_id=frame["doc_id"].to_numpy())
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, positions: pd.Series) -> pd.Series:
+    def cut(text: str, gone: set[int]) -> str:
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    return pd.Series([text if gone is None else cut(text, set(gone)) for text, gone in zip(texts, positions)], dtype=object)
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    r"""``(doc_id, text, n_lines, n_dropped)``: documents without the lines that many of them share.
+    r"""``documents`` without the lines that many of them share; all other columns stay.
 
     Texts are split at ``\n``.  A line counts by its key: without ASCII white
     space at both ends, A-Z lower-cased.  Keys of at least ``min_chars``
     characters in at least ``min_documents`` documents lose all their lines,
-    except in the document with the largest id.  A null or empty text is one
-    empty line.  Rows that share an id count as one document; rows without an
-    id count together as the smallest one.  Other columns are ignored.
+    except in the document with the largest id.  Null and empty texts have
+    nothing to drop.  Rows that share an id count as one document; rows without
+    an id count together as the smallest one.
     """
-    keyed = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("version"))
-    drops = repeated_lines(keyed.select("doc", "version", "text"), min_chars, min_documents)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return (keyed.join(drops, ["doc", "version"], "left").select("doc_id", "text", "positions")
-            .mapInPandas(_cut, f"doc_id {kind}, text string, n_lines long, n_dropped long"))
+    frame, positions = with_places(documents, lambda texts: repeated_lines(texts, min_chars, min_documents), "positions")
+    return with_text(documents, frame, _without_lines("text", positions))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document its lines, how many are dropped as repeated, and a digest of the text that stays."""
-    kept = drop_repeated_lines(table(spark, folder, "documents"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    """Per document its lines, how many are dropped as repeated, and a digest of the text that stays.
+
+    A null or empty text is one empty line.
+    """
+    frame, positions = with_places(table(spark, folder, "documents").select("doc_id", "text"), repeated_lines, "positions")
+    text = F.coalesce("text", F.lit(""))
+    return frame.select("doc_id", F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
+                        F.coalesce(F.size(positions), F.lit(0)).cast("long").alias("n_dropped"),
+                        F.sha2(F.coalesce(_without_lines("text", positions), F.lit("")).cast("binary"), 256).alias("kept_sha256"))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.common import slices, stored, table
+from tidings.llm.common import free_name, slices, stored, table
 from tidings.llm.components import components
 from tidings.session import checkpointed
 
@@ -218,6 +218,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     return grouped.join(names, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The document with the smallest id of every class, with all its columns; rows without an id stay."""
+    key = free_name(documents, "other_id")
+    others = near_duplicate_classes(documents, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias(key)).distinct()
+    return documents.join(others, documents["doc_id"] == others[key], "left_anti")
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(table(spark, folder, "documents"))

@@ -17,8 +17,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
-from tidings.llm.common import NO_ID, slices, table
+from tidings.llm.common import slices, table, with_places, with_text
 
 MIN_WORDS = 25
 MIN_SENTENCES = 2
@@ -98,46 +99,41 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_sentenc
     place = F.struct("doc", "version", "first")
     origins = found.groupBy("span").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").select("span", "origin")
     return (found.join(origins, "span").where(place != F.col("origin"))
-            .groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-
-
-def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in slices(frames, "text"):
-        rows = []
-        for text, ranges in zip(frame["text"], frame["ranges"]):
-            if ranges is None:
-                rows.append((text, 0, 0))
-                continue
-            parts = sentences(text)
-            gone = np.zeros(len(parts) + 1, dtype=np.int64)
-            for span in ranges:
-                gone[span["first"]] += 1
-                gone[span["last"]] -= 1
-            gone = np.cumsum(gone)[:-1] > 0
-            words = sum(len(part.split()) for part, out in zip(parts, gone) if out)
-            rows.append(("".join(part for part, out in zip(parts, gone) if not out), int(gone.sum()), words))
-        yield pd.DataFrame(rows, columns=["text", "removed_sentences", "removed_words"]).assign(key=frame["key"].to_numpy())
+            .groupBy("doc", "version").agg(F.collect_list(F.array("first", "last")).alias("ranges")))
+
+
+@F.pandas_udf(StructType().add("text", StringType()).add("removed_sentences", LongType()).add("removed_words", LongType()))
+def _without_spans(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, spans_of in zip(texts, ranges):
+        if spans_of is None:
+            rows.append((text, 0, 0))
+            continue
+        parts = sentences(text)
+        gone = np.zeros(len(parts) + 1, dtype=np.int64)
+        for first, last in spans_of:
+            gone[first] += 1
+            gone[last] -= 1
+        gone = np.cumsum(gone)[:-1] > 0
+        words = sum(len(part.split()) for part, out in zip(parts, gone) if out)
+        rows.append(("".join(part for part, out in zip(parts, gone) if not out), int(gone.sum()), words))
+    return pd.DataFrame(rows, columns=["text", "removed_sentences", "removed_words"])
 
 
 def drop_repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_sentences: int = MIN_SENTENCES) -> DataFrame:
-    """``(doc_id, text, removed_sentences, removed_words)``: texts without passages that occurred before.
+    """``documents`` without the passages that occurred before; all other columns stay.
 
     A passage counts as repeated when a run of at least ``min_sentences``
     sentences and ``min_words`` words is equal but for case and white space.
     Its first place stays: the smallest id, then the earliest in the text.
     Null, empty and shorter texts stay as they are.  Rows without an id come
     before all others; of repeated rows with one id and text all are cut alike.
-    Other columns are ignored.
     """
-    keyed = documents.select(F.col("doc_id").alias("key"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                             F.xxhash64("text").alias("version"))
-    ranges = repeated_spans(keyed.select("doc", "version", "text"), min_words, min_sentences)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return (keyed.join(ranges, ["doc", "version"], "left").select("key", "text", "ranges")
-            .mapInPandas(_cut, f"key {kind}, text string, removed_sentences long, removed_words long")
-            .select(F.col("key").alias("doc_id"), "text", "removed_sentences", "removed_words"))
+    frame, ranges = with_places(documents, lambda texts: repeated_spans(texts, min_words, min_sentences), "ranges")
+    return with_text(documents, frame, _without_spans("text", ranges)["text"])
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages that an earlier document already has."""
-    return drop_repeated_spans(table(spark, folder, "documents"))
+    """Every document without the passages that an earlier document already has, and how much that removes."""
+    frame, ranges = with_places(table(spark, folder, "documents").select("doc_id", "text"), repeated_spans, "ranges")
+    return frame.select("doc_id", _without_spans("text", ranges).alias("cut")).select("doc_id", "cut.*")

@@ -13,16 +13,16 @@ import functools
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.bpe import Known
-from tidings.llm.common import crc_slot, slices, stored, table
+from tidings.llm.common import crc_slot, labelled_texts, stored, table
 
 TRAINING_ROWS = 50_000
 MAX_TERMS = 2_000
@@ -196,35 +196,29 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     return model
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``(text, toxic)`` of at most ``max_rows`` labelled documents, picked by a hash of their ids.
+def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
+    """A column function: the score of a whole text, from 0 (clean) to 1 (toxic).
 
-    The picked labels are so few that they are sent to every executor, and no text is shuffled.
+    Null and empty texts get the score of a text without matches.
     """
-    picked = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
+    shared = spark.sparkContext.broadcast(ToxicityModel(model.terms, model.forms, model.context, model.coefficients))
 
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.score)
 
-def score_toxicity(rows: DataFrame, model: ToxicityModel, id_column: str = "doc_id") -> DataFrame:
-    """``(id, score)`` for every row's whole ``text``, from 0 (clean) to 1 (toxic).
+    return lambda text: score(F.coalesce(F.col(text), F.lit("")))
 
-    Null and empty texts get the score of a text without matches.  Repeated
-    rows are scored alike, null ids stay null, other columns are ignored.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(ToxicityModel(model.terms, model.forms, model.context, model.coefficients))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text"):
-            yield pd.DataFrame({"key": frame["key"], "score": [shared.value.score(text) for text in frame["text"]]})
 
-    kind = rows.schema[id_column].dataType.simpleString()
-    return rows.select(F.col(id_column).alias("key"), "text").mapInPandas(score, f"key {kind}, score double").withColumnRenamed("key", id_column)
+def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """``documents`` whose score is under ``limit``, with all their columns; repeated rows are judged alike."""
+    return documents.where(toxicity_of(documents.sparkSession, model)("text") < limit)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of them."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    model = train_toxicity(labelled_texts(documents, labels.where(crc_slot("doc_id", 5) != 0)))
-    return score_toxicity(documents, model).select("doc_id", (crc_slot("doc_id", 5) == 0).alias("held_out"), "score",
-                                                   (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    model = train_toxicity(labelled_texts(documents, labels.where(crc_slot("doc_id", 5) != 0), "toxic", TRAINING_ROWS))
+    score = toxicity_of(spark, model)("text")
+    return (documents.select("doc_id", (crc_slot("doc_id", 5) == 0).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
