@@ -35,7 +35,7 @@ def test_split_is_stable_and_near_seventy_thirty(spark, folder):
     b = M.split_corpus(corpus.repartition(7))[1].select("news").distinct()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     distinct = M.complete_rows(corpus).select("news").distinct().count()
-    assert abs(a.count() / distinct - 0.3) < 0.05
+    assert abs(a.count() / distinct - 0.3) < 0.02
 
 
 def test_holdout_probabilities(spark, folder, trained):

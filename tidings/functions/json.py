@@ -8,9 +8,11 @@ JSON null and a value of another type, which the quarantine reasons need.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END = "end of value"
+
 
 def utf8_text(value: Column | str) -> Column:
     """Binary payload as UTF-8 text, invalid byte sequences replaced by U+FFFD."""
@@ -18,8 +20,20 @@ def utf8_text(value: Column | str) -> Column:
 
 
 def parse_json(text: Column | str) -> Column:
-    """VARIANT of the text, or null when it is null, empty or not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of the text, or null when it is null, empty or not exactly one JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the first
+    of two array elements: only one whole value leaves the second in its place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+
+def accept_repeated_names(rows: DataFrame) -> DataFrame:
+    """``rows``, in a session that takes the last member of an object that repeats a name, as JSON readers do."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
 
 
 def json_kind(v: Column) -> Column:

@@ -99,10 +99,11 @@ def with_file_path(rows: DataFrame) -> DataFrame:
     """Adds ``file_path``: the full path of the data file each row was read from.
 
     ``rows`` must come straight from a file scan, which exposes the hidden
-    ``_metadata`` column; a local ``file:`` scheme is stripped.
+    ``_metadata`` column; a local ``file:`` scheme is stripped and
+    escaped characters are written plainly.
     """
     path = F.col("_metadata.file_path")
-    plain = F.regexp_replace(path, r"^file:(//)?", "")
+    plain = F.url_decode(F.replace(F.regexp_replace(path, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
     return rows.withColumn("file_path", plain)
 
 

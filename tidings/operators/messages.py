@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.json import article_fields, is_object, member_kind, parse_json, utf8_text
+from tidings.functions.json import accept_repeated_names, article_fields, is_object, member_kind, parse_json, utf8_text
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -22,8 +22,9 @@ def dedup_messages(messages: DataFrame, watermark: str | None = None) -> DataFra
     Works on a batch or a stream.  On a stream without ``watermark`` the seen
     keys are kept in the state store for ever, which is exact whatever the
     arrival order; with ``watermark`` (a delay such as ``"1 day"``) state older
-    than the watermark on ``kafka_ts`` is dropped, bounding state for
-    unbounded topics at the cost of dropping copies later than the delay.
+    than the watermark on ``kafka_ts`` is dropped.  That bounds state for
+    unbounded topics, but every record later than the delay is dropped too,
+    also one that was not seen before.
     """
     rows = messages.select(*RECORD_KEY, "kafka_ts", "value")
     if watermark is not None and rows.isStreaming:
@@ -34,7 +35,7 @@ def dedup_messages(messages: DataFrame, watermark: str | None = None) -> DataFra
 def with_article(messages: DataFrame) -> DataFrame:
     """Adds ``_article`` (variant of the UTF-8 value, or null) and ``is_corrupt``."""
     v = parse_json(utf8_text(F.col("value")))
-    return messages.withColumn("_article", v).withColumn("is_corrupt", ~is_object(F.col("_article")))
+    return accept_repeated_names(messages).withColumn("_article", v).withColumn("is_corrupt", ~is_object(F.col("_article")))
 
 
 def decode_articles(messages: DataFrame) -> DataFrame:

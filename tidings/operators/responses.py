@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.json import array_member, is_object, member_kind, parse_json, string_member
+from tidings.functions.json import accept_repeated_names, array_member, is_object, member_kind, parse_json, string_member
 
 OK = 200
 
@@ -24,7 +24,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     (status 200 otherwise) or ``failed`` (any other status).
     """
     body = parse_json(F.col("body"))
-    with_body = responses.withColumn("_body", F.when(F.col("status_code") == OK, body))
+    with_body = accept_repeated_names(responses).withColumn("_body", F.when(F.col("status_code") == OK, body))
     articles = array_member(F.col("_body"), "$.articles")
     obj = is_object(F.col("_body"))
     kind = (F.when(F.col("status_code") != OK, F.lit("failed"))
@@ -58,14 +58,15 @@ def response_titles(responses: DataFrame) -> DataFrame:
 def article_messages(responses: DataFrame) -> DataFrame:
     """One keyless message per article of a usable response: position, title and UTF-8 JSON value.
 
-    The value is the article re-serialised from its variant, so JSON nulls
-    are kept and the text decodes to the same JSON value.
+    The value is the article's own text in the body, so numbers keep all their
+    digits; a null article gives a JSON null.
     """
+    texts = F.from_json("body", "struct<articles: array<string>>")["articles"]
     return (usable_responses(responses)
-            .select("response_id", F.posexplode("_articles").alias("position", "article"))
+            .select("response_id", texts.alias("texts"), F.posexplode("_articles").alias("position", "article"))
             .select("response_id", F.col("position").cast("int").alias("position"),
                     string_member(F.col("article"), "$.title").alias("title"),
-                    F.encode(F.to_json(F.col("article")), "UTF-8").alias("value")))
+                    F.encode(F.coalesce(F.get("texts", "position"), F.to_json("article")), "UTF-8").alias("value")))
 
 
 def headline_rows(responses: DataFrame) -> DataFrame:

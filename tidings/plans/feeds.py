@@ -95,8 +95,11 @@ def fetch_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to 100 titles per configured request, or null when its fetch failed."""
-    return feed.titles_or_null(fetch_feed(spark, folder))
+    """The latest business titles for the country of each configured request, or null when their fetch failed.
+
+    Live, ``feed.fetch(..., category="business", page_size=100)`` asks for up to 100.
+    """
+    return feed.titles_or_null(feed.replay_category(read_table(spark, folder, "feed_requests"), responses(spark, folder), "business"))
 
 
 FETCH_FEED_SQL = """
@@ -107,13 +110,16 @@ SELECT r.request_id, l.requested_at AS fetched_at, l.status_code, l.body
 FROM feed_requests r LEFT JOIN l ON l.request_id = r.request_id AND l.k = 1
 """
 
-FETCH_TITLES_SQL = f"""
-WITH f AS ({FETCH_FEED_SQL}),
+FETCH_TITLES_SQL = """
+WITH l AS (SELECT q.country, r.status_code, r.body,
+                  row_number() OVER (PARTITION BY q.country ORDER BY r.requested_at DESC, r.response_id DESC) AS k
+           FROM feed_responses r JOIN feed_requests q ON q.request_id = r.request_id WHERE q.category = 'business'),
+f AS (SELECT r.request_id, l.status_code, l.body FROM feed_requests r LEFT JOIN l ON l.country = r.country AND l.k = 1),
 u AS (SELECT request_id, CAST(json_extract(body, '$.articles') AS JSON[]) AS articles FROM f
       WHERE status_code = 200 AND try(json_type(body)) = 'OBJECT' AND try(json_type(body, '$.articles')) = 'ARRAY')
 SELECT f.request_id,
        [CASE WHEN try(json_type(a, '$.title')) = 'VARCHAR' THEN json_extract_string(a, '$.title') END
-        FOR a IN u.articles[1:100]] AS titles
+        FOR a IN u.articles] AS titles
 FROM f LEFT JOIN u ON u.request_id = f.request_id
 """
 

@@ -33,7 +33,7 @@ from tidings.operators import evaluation as ev
 from tidings.operators.archive import utc_day, with_file_path
 from tidings.operators.predictions import prediction_share
 from tidings.operators.features import NUM_FEATURES, hasher, tokenizer
-from tidings.operators.split import train_test
+from tidings.operators.split import share_split
 from tidings.session import checkpointed, local_path, path_exists, run_folder, work_folder
 from tidings.sources.tables import HEADLINE_ARCHIVE, read_table, table_path
 
@@ -73,14 +73,17 @@ def sentiment_pipeline(num_classes: int, settings: ModelSettings = DEFAULT_SETTI
     ])
 
 
+ROWS_PER_TASK = 200_000
+
+
 def complete_rows(corpus: DataFrame) -> DataFrame:
     """Corpus rows with both label and text."""
     return corpus.where(F.col("label").isNotNull() & F.col("news").isNotNull()).select("label", "news")
 
 
 def split_corpus(corpus: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
-    """Train and test rows of the complete corpus, split by text."""
-    return train_test(complete_rows(corpus), settings.test_fraction, settings.split_seed)
+    """Train and test rows of the complete corpus, split by text at the test share of its distinct texts."""
+    return share_split(complete_rows(corpus), settings.test_fraction, settings.split_seed)
 
 
 def class_count(train: DataFrame) -> int:
@@ -88,6 +91,12 @@ def class_count(train: DataFrame) -> int:
     return int(train.agg(F.countDistinct("label")).first()[0])
 
 
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Rows dealt evenly to every core, and to more tasks the more rows there are."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK, 1)
+    return rows.repartition(tasks)
+
+
 def fit(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> tuple[Pipeline, PipelineModel]:
     """Fits the pipeline on ``train``; returns the unfitted pipeline and the model.
 
@@ -96,8 +105,7 @@ def fit(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> tuple[P
     sorts locally first, so the layout is reproducible); the network stage
     persists its stacked blocks for the iterations.
     """
-    spark = train.sparkSession
-    spread = train.repartition(max(spark.sparkContext.defaultParallelism, 1))
+    spread = spread_rows(train)
     pipeline = sentiment_pipeline(class_count(spread), settings)
     return pipeline, pipeline.fit(spread)
 
@@ -116,7 +124,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     if not rows.isStreaming:
         # The forward pass is CPU-heavy while its input is small in bytes, so
         # AQE would coalesce it into a few tasks; spread it over every core.
-        rows = rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1))
+        rows = spread_rows(rows)
     out = model.transform(rows)
     named = IndexToString(inputCol="prediction", outputCol="sentiment", labels=labels_of(model)).transform(out)
     return (named.withColumn("probability", vector_to_array("probability"))
@@ -214,7 +222,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     save(pipeline, model, paths)
     reloaded_pipeline = Pipeline.load(paths["pipeline"])
     reloaded_model = PipelineModel.load(paths["model"])
-    refit = reloaded_pipeline.fit(train)
+    refit = reloaded_pipeline.fit(spread_rows(train))
     texts = test.select("news").distinct()
     before = score(model, texts).select("news", F.col("prediction").alias("prediction_before"))
     after = score(reloaded_model, texts).select("news", F.col("prediction").alias("prediction_after"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.session import path_exists
 from tidings.sources.tables import NEWS_MESSAGES
 
 
@@ -64,11 +65,13 @@ class FolderTopic:
     topic: str
 
     def publish(self, values: DataFrame) -> None:
-        """Appends one keyless record per row; positions are (Spark partition, row number)."""
+        """Appends one keyless record per row; offsets go on after the largest one stored."""
+        spark = values.sparkSession
+        last = self.read(spark).agg(F.max("kafka_offset")).first()[0] if path_exists(spark, self.path) else None
         rows = values.select(
             F.lit(self.topic).alias("topic"),
             F.spark_partition_id().alias("kafka_partition"),
-            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("kafka_offset"),
+            (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + (0 if last is None else last + 1)).alias("kafka_offset"),
             F.current_timestamp().alias("kafka_ts"),
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("value").cast("binary").alias("value"))

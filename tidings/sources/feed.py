@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tidings.operators.responses import titles_of, usable_responses
 
 RESPONSE_SCHEMA = "request_id bigint, fetched_at timestamp, status_code int, body string"
-MAX_TITLES = 100
 
 
 @dataclass(frozen=True)
@@ -98,10 +97,19 @@ def replay(requests: DataFrame, responses: DataFrame) -> DataFrame:
                     F.col("r.status_code").alias("status_code"), F.col("r.body").alias("body")))
 
 
-def titles_or_null(responses: DataFrame, limit: int = MAX_TITLES) -> DataFrame:
-    """Per fetched request: up to ``limit`` titles in feed order, or null when the fetch failed."""
+def replay_category(requests: DataFrame, responses: DataFrame, category: str) -> DataFrame:
+    """Per request, the latest recorded response for its country in ``category``; null where none was polled."""
+    polled = requests.where(F.col("category") == category).select("request_id", "country")
+    order = F.struct("requested_at", "response_id")
+    latest = (responses.join(polled, "request_id").groupBy("country")
+              .agg(F.max_by(F.struct("requested_at", "status_code", "body"), order).alias("r")))
+    return (requests.join(latest, "country", "left")
+            .select("request_id", F.col("r.requested_at").alias("fetched_at"), F.col("r.status_code").alias("status_code"), F.col("r.body").alias("body")))
+
+
+def titles_or_null(responses: DataFrame) -> DataFrame:
+    """Per fetched request: all its titles in feed order, or null when the fetch failed."""
     shaped = responses.withColumnRenamed("fetched_at", "requested_at").withColumn("response_id", F.col("request_id"))
-    usable = usable_responses(shaped).select(
-        "request_id", F.slice(titles_of(F.col("_articles")), 1, limit).alias("titles"))
+    usable = usable_responses(shaped).select("request_id", titles_of(F.col("_articles")).alias("titles"))
     return responses.select("request_id").join(usable, "request_id", "left")
 

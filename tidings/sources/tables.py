@@ -77,15 +77,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a table's Parquet files.
 
-    A file stream over ``folder`` limited to the files of this table picks up
-    new files as they land, so a table that grows by appended files behaves as
-    an unbounded source.  The stream source records processed files in the
+    The table is one file or a folder of files; new files are picked up as they
+    land, so a table that grows by appended files behaves as an unbounded
+    source.  The stream source records processed files in the
     checkpoint; a restart resumes with unseen files only.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A file stream takes a single file only as a pattern.
+    return reader.parquet(table_path(folder, name).removesuffix(".parquet") + "[.]parquet")
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -155,7 +155,7 @@ def live_poll_stream(spark: SparkSession, requests: DataFrame, transport, target
         fetched = fetch(requests, transport).withColumn("response_id", F.col("request_id"))
         raw.write_batch(fetched.withColumnRenamed("fetched_at", "requested_at"), batch_id)
         # Titles are parsed from the landed copy, so each request is fetched once.
-        landed = spark.read.schema(LANDED_RESPONSES).parquet(f"{raw.path}/batch_id={batch_id}")
+        landed = raw.batch(spark, LANDED_RESPONSES, batch_id)
         archive.write_batch(headline_rows(landed), batch_id)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()

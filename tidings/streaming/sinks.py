@@ -1,10 +1,10 @@
 """Micro-batch table sinks and query runners.
 
 ``foreachBatch`` hands every micro-batch to a writer together with its batch
-id.  ``FolderTable`` writes each batch to its own ``batch_id=N`` folder; a
-batch replayed after a failure finds its folder committed (``_SUCCESS``) and
-is skipped, since a batch id always carries the same input, so the table
-holds every committed batch exactly once and nothing is ever deleted.
+id.  ``FolderTable`` writes each batch to a new folder and then commits it in a
+list of batches, by the id of its query and its number.  Readers open committed
+folders only, so a batch that was half written or is replayed counts once, and
+a new query on the same table adds its own batches.
 ``JdbcTable`` appends to a relational table through Spark's JDBC writer
 (batched inserts, one transaction per partition); a replayed batch can insert
 twice there, so its rows carry their broker position for de-duplication.
@@ -12,6 +12,7 @@ twice there, so its rows carry their broker position for de-duplication.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,37 +22,50 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings.session import path_exists
 
 
+COMMITS = "query string, batch_id bigint, data string"
+
+
 @dataclass
 class FolderTable:
-    """A Parquet table in a folder, one sub-folder per micro-batch."""
+    """A Parquet table in a folder, one data folder per committed micro-batch."""
 
     path: str
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        """Append the batch, unless this query committed it before."""
+        spark = batch.sparkSession
+        # Set by Spark while a micro-batch runs; it lasts as long as the query's checkpoint.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        if not self._commits(spark).where((F.col("query") == query) & (F.col("batch_id") == batch_id)).isEmpty():
             return
-        batch.write.mode("append").parquet(target)
+        data = uuid.uuid4().hex
+        batch.write.parquet(f"{self.path}/data/{data}")
+        spark.createDataFrame([(query, batch_id, data)], COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def replace(self, batch: DataFrame, batch_id: int) -> None:
         """Publishes a complete result as snapshot ``batch_id``; readers take the latest."""
         self.write_batch(batch, batch_id)
 
-    def _rows(self, spark: SparkSession, schema: str) -> DataFrame:
-        full = f"{schema}, batch_id bigint"
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], full)
-        return spark.read.schema(full).parquet(self.path)
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, f"{self.path}/commits"):
+            return spark.createDataFrame([], COMMITS)
+        return spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
+
+    def _open(self, spark: SparkSession, schema: str, commits: DataFrame) -> DataFrame:
+        folders = [f"{self.path}/data/{r['data']}" for r in commits.groupBy("query", "batch_id").agg(F.min("data").alias("data")).collect()]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Every committed batch (the ``batch_id`` column is dropped)."""
-        return self._rows(spark, schema).drop("batch_id")
+        """Every committed batch."""
+        return self._open(spark, schema, self._commits(spark))
+
+    def batch(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
+        """The committed batches of one number."""
+        return self._open(spark, schema, self._commits(spark).where(F.col("batch_id") == batch_id))
 
     def latest(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The newest snapshot written by :meth:`replace`."""
-        rows = self._rows(spark, schema)
-        newest = rows.agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(newest, "batch_id").drop("batch_id")
+        """The newest snapshot written by :meth:`replace`; older ones are not opened."""
+        return self._open(spark, schema, self._commits(spark).orderBy(F.desc("batch_id")).limit(1))
 
 
 @dataclass
