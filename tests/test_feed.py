@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidings.plans import feeds
 from tidings.sources import feed
 from tidings.streaming import ingest
+from tidings.streaming.sinks import FolderTable
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,10 @@ def test_live_poll_stream(spark, tmp_path):
             time.sleep(0.5)
     finally:
         q.stop()
-    archive = spark.read.parquet(f"{target}/archive")
+    archive = FolderTable(f"{target}/archive").read(spark, "timestamp timestamp, news string")
     assert archive.count() > 0
     assert {r["news"] for r in archive.select("news").distinct().collect()} == {"Made-up headline", None}
-    responses = spark.read.parquet(f"{target}/responses")
+    responses = FolderTable(f"{target}/responses").read(spark, "status_code int")
     assert {r["status_code"] for r in responses.select("status_code").distinct().collect()} == {200, 429}
 
 

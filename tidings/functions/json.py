@@ -25,9 +25,12 @@ def parse_json(text: Column | str) -> Column:
     The parser ignores what follows a value, so the text is parsed as the first
     of two array elements: only one whole value leaves the second in its place.
     """
+    def first_of(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair, "$[1]", "string") == END) & F.variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
     pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{END}"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == END) & F.variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+    return F.element_at(F.transform(F.array(pair), first_of), 1)  # the lambda keeps Spark from parsing once per use
 
 
 def accept_repeated_names(rows: DataFrame) -> DataFrame:
