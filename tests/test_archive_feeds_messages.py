@@ -18,6 +18,8 @@ CASES = [
     ("latest_headlines", archive.latest_headlines, archive.LATEST_HEADLINES_SQL),
     ("headline_first_seen", archive.headline_first_seen, archive.HEADLINE_FIRST_SEEN_SQL),
     ("daily_headline_volume", archive.daily_headline_volume, archive.DAILY_HEADLINE_VOLUME_SQL),
+    ("trending_words", archive.trending_words, archive.TRENDING_WORDS_SQL),
+    ("compare_ingest_routes", archive.compare_ingest_routes, archive.COMPARE_INGEST_ROUTES_SQL),
     ("partition_archive_by_date", archive.partition_archive_by_date, archive.PARTITION_ARCHIVE_BY_DATE_SQL),
     ("filter_ok_responses", feeds.filter_ok_responses, feeds.FILTER_OK_RESPONSES_SQL),
     ("response_titles", feeds.response_titles, feeds.RESPONSE_TITLES_SQL),
@@ -33,6 +35,13 @@ def test_matches_sql(spark, folder, name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
+def test_trending_words_needs_a_full_week_and_counts_headlines_once(spark):
+    day = lambda n: datetime.datetime(2026, 3, n, 12, tzinfo=datetime.UTC)
+    rows = [(day(1), "Rain"), (day(2), "rain again"), (day(8), "Rain rain"), (day(8), "Rain rain"), (day(8), "Storm"), (day(8), None)]
+    got = archive_ops.trending_words(spark.createDataFrame(rows, "timestamp timestamp, news string"))
+    assert [tuple(r)[1:5] for r in got.orderBy("rank").collect()] == [(1, "storm", 1, 0), (2, "rain", 1, 2)]
+
+
 def test_approx_distinct_within_five_percent(spark, folder):
     est = {r["day"]: r["distinct_estimate"] for r in archive.approx_distinct_headlines(spark, folder).collect()}
     exact = {r["day"]: r["headlines"] for r in archive.daily_headline_volume(spark, folder).collect()

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import text_length
+from tidings.functions.text import text_length, without_stop_words, word_tokens
+from tidings.operators.common import attach_row
+from tidings.operators.messages import dedup_messages, good_titles
 
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -69,6 +71,44 @@ def daily_volume(archive: DataFrame) -> DataFrame:
                     F.coalesce(F.col("new_headlines"), F.lit(0)).cast("long").alias("new_headlines")))
 
 
+def trending_words(archive: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """Per UTC day, the ``k`` words whose presence in headlines rose most against the ``days`` days before.
+
+    A headline counts once per day, and a word once per headline.  ``rise``
+    compares the day with the daily mean before it, each with one headline
+    added, so a new word doesn't rise without bound.  Days without a full
+    period before them have no rows.  The window over a word's history holds
+    one row per day, however often the word occurs.
+    """
+    headlines = archive.where(F.col("news").isNotNull()).select(utc_day("timestamp").alias("day"), "news")
+    words = F.explode(F.array_distinct(without_stop_words(word_tokens(F.col("news"))))).alias("word")
+    counts = headlines.distinct().select("day", words).groupBy("day", "word").agg(F.count(F.lit(1)).alias("headlines"))
+    history = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("headlines").over(history), F.lit(0)))
+    rise = (days * (F.col("headlines") + 1)).cast("double") / (F.col("before") + days)
+    counts = (attach_row(counts.withColumn("rise", rise), headlines.agg(F.min("day").alias("first_day")))
+              .where(F.col("day") >= F.date_add("first_day", days)))
+    order = Window.partitionBy("day").orderBy(F.col("rise").desc(), F.col("headlines").desc(), F.col("word"))
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "rank", "word", "headlines", "before", "rise"))
+
+
+def compare_routes(archive: DataFrame, messages: DataFrame, topic: str = "raw_news") -> DataFrame:
+    """Per distinct headline, whether it came by the archive, the topic or both, since when and how often.
+
+    Redelivered records count once; records without a title are left out.
+    Both sides are collapsed to one row per headline before they are joined.
+    """
+    polled = (archive.where(F.col("news").isNotNull()).groupBy("news")
+              .agg(F.min("timestamp").alias("archive_first"), F.count(F.lit(1)).alias("archive_rows")))
+    received = (good_titles(dedup_messages(messages.where(F.col("topic") == topic))).groupBy(F.col("title").alias("news"))
+                .agg(F.min("kafka_ts").alias("topic_first"), F.count(F.lit(1)).alias("messages")))
+    route = F.when(F.col("messages").isNull(), "archive").when(F.col("archive_rows").isNull(), "topic").otherwise("both")
+    return polled.join(received, "news", "full").select(
+        "news", route.alias("route"), "archive_first", "topic_first",
+        F.coalesce("archive_rows", F.lit(0)).alias("archive_rows"), F.coalesce("messages", F.lit(0)).alias("messages"))
+
+
 def approx_distinct_per_day(archive: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null headlines per UTC day.
 

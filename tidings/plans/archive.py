@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import archive as ops
+from tidings.plans.corpus import _STOP_LIST_SQL, _WORD_TOKENS_SQL
+from tidings.plans.messages import DECODE_ARTICLES_SQL
 from tidings.session import run_folder
 from tidings.sources.tables import HEADLINE_ARCHIVE, read_table
 
@@ -55,6 +57,45 @@ FROM d LEFT JOIN n ON n.day = d.day GROUP BY d.day
 """
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, the ten words that rose most in the headlines against the week before."""
+    return ops.trending_words(headlines(spark, folder))
+
+
+TRENDING_WORDS_SQL = f"""
+WITH h AS (SELECT DISTINCT {_UTC_DAY_SQL} AS day, news FROM headline_archive WHERE news IS NOT NULL),
+w AS (SELECT day, unnest(list_distinct(list_filter({_WORD_TOKENS_SQL},
+                                                   lambda x: NOT list_contains({_STOP_LIST_SQL}, lower(x))))) AS word FROM h),
+c AS (SELECT day, word, count(*) AS headlines FROM w GROUP BY day, word),
+b AS (SELECT c.day, c.word, c.headlines, CAST(coalesce(sum(p.headlines), 0) AS BIGINT) AS before
+      FROM c LEFT JOIN c AS p ON p.word = c.word AND p.day BETWEEN c.day - 7 AND c.day - 1
+      GROUP BY c.day, c.word, c.headlines),
+r AS (SELECT *, CAST(7 * (headlines + 1) AS DOUBLE) / (before + 7) AS rise FROM b
+      WHERE day >= (SELECT min(day) FROM h) + 7)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, headlines DESC, word) AS INTEGER) AS rank,
+       word, headlines, before, rise
+FROM r QUALIFY rank <= 10
+"""
+
+
+def compare_ingest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which headlines reached the archive, the topic or both, and when each first had them."""
+    return ops.compare_routes(headlines(spark, folder), read_table(spark, folder, "news_messages"))
+
+
+COMPARE_INGEST_ROUTES_SQL = f"""
+WITH a AS (SELECT news, min(timestamp) AS archive_first, count(*) AS archive_rows FROM headline_archive
+           WHERE news IS NOT NULL GROUP BY news),
+k AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts FROM news_messages),
+t AS (SELECT title AS news, min(kafka_ts) AS topic_first, count(*) AS messages
+      FROM ({DECODE_ARTICLES_SQL}) JOIN k USING (topic, kafka_partition, kafka_offset)
+      WHERE topic = 'raw_news' AND title IS NOT NULL GROUP BY title)
+SELECT news, CASE WHEN messages IS NULL THEN 'archive' WHEN archive_rows IS NULL THEN 'topic' ELSE 'both' END AS route,
+       archive_first, topic_first, coalesce(archive_rows, 0) AS archive_rows, coalesce(messages, 0) AS messages
+FROM a FULL JOIN t USING (news)
+"""
+
+
 def approx_distinct_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day, a HyperLogLog estimate of distinct headlines."""
     return ops.approx_distinct_per_day(headlines(spark, folder))
