@@ -7,6 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tidings.operators import features
+from tidings.operators.predictions import prediction_share
 from tidings.plans import model as M
 from tidings.sources.tables import read_table
 
@@ -77,6 +78,8 @@ def test_score_archive_and_unique_counts(spark, folder, trained):
     assert scored.select("timestamp", "news").exceptAll(archive).count() == 0
     assert archive.exceptAll(scored.select("timestamp", "news")).count() == 0
     assert scored.groupBy("news").agg(F.countDistinct("prediction").alias("n")).where("n > 1").count() == 0
+    per_headline = scored.groupBy("news", "prediction").agg(F.count("*").alias("rows"))
+    assert sorted(M.archive_share(per_headline).collect()) == sorted(prediction_share(scored).collect())
     unique = M.unique_headline_sentiment(spark, folder).collect()
     assert sum(r["polled_rows"] for r in unique) == archive.count()
     assert sum(r["headlines"] for r in unique) == archive.select("news").distinct().count()

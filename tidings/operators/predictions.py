@@ -22,7 +22,11 @@ def prediction_counts(scored: DataFrame, prediction: str = "prediction") -> Data
 
 def prediction_share(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
     """Rows and unrounded percentage per predicted class (display rounding is the reader's)."""
-    counts = prediction_counts(scored, prediction)
+    return with_share(prediction_counts(scored, prediction))
+
+
+def with_share(counts: DataFrame) -> DataFrame:
+    """Adds ``pct``, the percentage that each row's ``count`` is of them all; ``counts`` has one row per class."""
     return counts.withColumn("pct", 100.0 * F.col("count") / F.sum("count").over(Window.partitionBy()))
 
 

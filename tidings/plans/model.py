@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators import evaluation as ev
 from tidings.operators.archive import utc_day, with_file_path
-from tidings.operators.predictions import prediction_share
+from tidings.operators.predictions import with_share
 from tidings.operators.features import NUM_FEATURES, hasher, tokenizer
 from tidings.operators.split import share_split
 from tidings.session import checkpointed, local_path, path_exists, run_folder, work_folder
@@ -257,6 +257,11 @@ def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
     return with_file_path(raw).where(F.col("news").isNotNull()).select("timestamp", "news", "file_path")
 
 
+def archive_share(per_headline: DataFrame) -> DataFrame:
+    """Archive rows and their percentage per predicted class, from scored headlines with their number of ``rows``."""
+    return with_share(per_headline.groupBy("prediction").agg(F.sum("rows").alias("count")))
+
+
 def score_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Classifies every archived headline with the saved model; writes counts and shares per class.
 
@@ -269,15 +274,13 @@ def score_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = saved_model(spark, folder)
     rows = archive_rows(spark, folder)
-    texts = read_table(spark, folder, "headline_archive").where(F.col("news").isNotNull()).select("news").distinct()
+    texts = rows.groupBy("news").agg(F.count(F.lit(1)).alias("rows"))
     # Checkpointing the scored headlines keeps the optimizer from moving the
     # forward pass above the join (it depends only on the join key), so each
     # distinct headline is scored exactly once for both outputs below.
-    per_headline = checkpointed(score(model, texts).select("news", "prediction", "sentiment"))
-    scored = rows.join(per_headline, "news").select("timestamp", "news", "file_path", "prediction", "sentiment")
-    run = run_folder(spark, "score_archive")
-    prediction_share(scored.select("prediction", "sentiment"), "prediction").write.parquet(f"{run}/prediction_share")
-    return scored
+    per_headline = checkpointed(score(model, texts).select("news", "rows", "prediction", "sentiment"))
+    archive_share(per_headline).write.parquet(f"{run_folder(spark, 'score_archive')}/prediction_share")
+    return rows.join(per_headline, "news").select("timestamp", "news", "file_path", "prediction", "sentiment")
 
 
 def unique_headline_sentiment(spark: SparkSession, folder: str) -> DataFrame:
