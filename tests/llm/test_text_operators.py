@@ -29,6 +29,14 @@ def _sentences(seed: int, count: int) -> list[str]:
     return [" ".join("".join(rng.choices("aeioubcdfglmnprst", k=rng.randint(3, 8))) for _ in range(9)).capitalize() + "." for _ in range(count)]
 
 
+def _weighted_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    """Sum of the smaller weights over sum of the larger ones."""
+    _, i, j = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
+    shared = np.minimum(left[1][i], right[1][j]).sum()
+    total = left[1].sum() + right[1].sum() - shared
+    return float(shared / total) if total else 0.0
+
+
 def test_language_is_learned_from_labels(spark):
     rng = random.Random(1)
     words = {"xx": ["ola", "lumo", "samo", "tilo"], "yy": ["krst", "vrgh", "zdrk", "prtn"]}  # two made-up languages
@@ -124,6 +132,28 @@ def test_near_copies_share_a_class(spark):
     assert got == {5: 3, 3: 3, 4: 3, 1: 1, 7: 7, 8: 8, 9: 9}
 
 
+def test_large_group_of_near_copies_is_linked_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 50)
+    rng, base = random.Random(8), " ".join(_sentences(8, 16)).split()
+    texts = []
+    for i in range(300):  # made-up copies of one text, each with some words changed
+        words = base.copy()
+        for at in rng.sample(range(len(words)), rng.randint(1, 4)):
+            words[at] = f"changed{rng.randint(0, 2)}"
+        texts.append((i, " ".join(words)))
+    documents = _documents(spark, texts)
+    idf = near_dedup.inverse_frequencies(documents)
+    weighted = [near_dedup.weigh(near_dedup.shingles(text), idf) for _, text in texts]
+    want = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if want[a] != want[b] and _weighted_jaccard(weighted[a], weighted[b]) >= near_dedup.SIMILARITY:
+                want = [min(want[a], want[b]) if group in (want[a], want[b]) else group for group in want]
+    assert 1 < len(set(want)) < 150
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(documents).collect()}
+    assert [got[i] for i in range(300)] == want
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (31, 30), (40, 40)], "a long, b long")
     assert {r["node"]: r["component"] for r in components(links).collect()} == dict.fromkeys(range(21), 0) | {30: 30, 31: 30}

@@ -3,8 +3,8 @@
 A document is the weighted set of its runs of five words.  Improved consistent
 weighted sampling (ICWS) draws samples that two documents share with a chance
 equal to their weighted Jaccard similarity.  Bands of samples bring candidates
-together; within a band, documents are compared with a few leaders instead of
-with each other, and candidates are verified on their whole texts.
+together.  The whole texts of a bucket are compared with each other as matrix
+products in blocks, which return the groups they find instead of all pairs.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from tidings.llm.common import free_name, slices, stored, table
 from tidings.llm.components import components
-from tidings.session import checkpointed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 12, 4
 SAMPLES = BANDS * BAND_SAMPLES
-LEADERSHIPS = 3  # orders in which buckets pick leaders, so a group is seen from several of its texts
+BLOCK_TEXTS, BLOCK_CHARS = 1024, 16_000_000  # a larger bucket is compared block by block
 IDF_BITS = 15
 IDF_SHARE = 0.2
 WORDS = re.compile(r"[^\W_]+")
@@ -83,14 +82,6 @@ def sample(distinct: np.ndarray, weights: np.ndarray, block: int = 8192) -> np.n
     return codes
 
 
-def weighted_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the smaller weights over sum of the larger ones."""
-    _, i, j = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(left[1][i], right[1][j]).sum()
-    total = left[1].sum() + right[1].sum() - shared
-    return float(shared / total) if total else 0.0
-
-
 def _count_buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts, documents = np.zeros(1 << IDF_BITS, dtype=np.int64), 0
     for frame in frames:
@@ -119,7 +110,7 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
 
 
 def sign(documents: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``(doc_id, version, node, samples)``: the version is a hash of the text, the node one of its words, null without any."""
+    """``(doc_id, version, size, node, samples)``: the version is a hash of the text, the node one of its words, null without any."""
     shared = documents.sparkSession.sparkContext.broadcast(idf)
 
     def signed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,10 +120,11 @@ def sign(documents: DataFrame, idf: np.ndarray) -> DataFrame:
                 hashes = shingles(text)
                 nodes.append(_node(hashes))
                 samples.append(sample(*weigh(hashes, shared.value)).view(np.int32) if len(hashes) else None)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "version": frame["version"], "node": pd.array(nodes, dtype="Int64"), "samples": samples})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "version": frame["version"], "size": frame["size"], "node": pd.array(nodes, dtype="Int64"), "samples": samples})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInPandas(signed, f"doc_id {kind}, version long, node long, samples array<int>")
+    return (documents.select("doc_id", "text", F.xxhash64("text").alias("version"), F.coalesce(F.char_length("text"), F.lit(0)).alias("size"))
+            .mapInPandas(signed, f"doc_id {kind}, version long, size int, node long, samples array<int>"))
 
 
 def _node(hashes: np.ndarray) -> int | None:
@@ -142,56 +134,80 @@ def _node(hashes: np.ndarray) -> int | None:
     return int((hashes * powers).sum(dtype=np.uint64).view(np.int64))
 
 
-def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of nodes that share a band and whose samples suggest enough similarity.
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(node, bucket, low, high)``: the blocks in which ``nodes (node, size, samples)`` that share a band meet.
 
-    In each band bucket every node is compared with one leader.  Nodes that
-    agree with their leader are settled; the others go on with eight times as
-    many leaders, until no bucket has two nodes left.  So a bucket of copies
-    takes one round, and nodes that met by chance are still all compared.
+    Bands that bring the same nodes together count once.  A crowded bucket is
+    dealt into blocks, and every two of its blocks meet, so no pair is left out
+    and no task holds the whole bucket.
     """
     samples = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("samples", i * BAND_SAMPLES + 1, BAND_SAMPLES)))
-    open_members = nodes.select("node", F.explode(samples).alias("bucket"))
-    found, leaders = None, 1
-    agreed = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same)) / SAMPLES
+    members = nodes.select("node", "size", F.explode(samples).alias("bucket"))
+    buckets = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("chars"), F.bit_xor(F.xxhash64("node")).alias("content"))
+               .where("n > 1").groupBy("n", "chars", "content").agg(F.min("bucket").alias("bucket")))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS)).cast("int")
+    met = (members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
+           .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 OR own <> other"))
+    return met.select("node", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def similar_groups(weighted: list[tuple[np.ndarray, np.ndarray]], similarity: float, columns: int = 4096) -> np.ndarray:
+    """For each weighted set the first one that it is linked to, directly or through others, by weighted Jaccard similarity.
+
+    The smaller of two weights is a sum over the steps that both reach, so all
+    pairs are compared by products of matrices with one column per step.
+    """
+    sizes = [len(items) for items, _ in weighted]
+    items, weights = np.concatenate([i for i, _ in weighted]), np.concatenate([w for _, w in weighted])
+    rows = np.repeat(np.arange(len(weighted)), sizes)
+    totals = np.bincount(rows, weights, len(weighted))
+    order = np.lexsort((weights, items))
+    items, weights, rows = items[order], weights[order], rows[order]
+    first = np.append(True, items[1:] != items[:-1])
+    step = first | np.append(True, weights[1:] != weights[:-1])
+    rise = weights - np.where(first, 0, np.append(0, weights[:-1]))
+    item, level = np.cumsum(first) - 1, np.cumsum(step) - 1
+    lowest, rise = level[first][item], rise[step]
+    # A set reaches every step of its item up to its own weight.
+    reached = level - lowest + 1
+    row = np.repeat(rows, reached)
+    column = np.repeat(lowest, reached) + np.arange(len(row)) - np.repeat(np.cumsum(reached) - reached, reached)
+    common = np.flatnonzero(np.bincount(column, minlength=len(rise)) > 1)
+    place = np.full(len(rise), -1)
+    place[common] = np.arange(len(common))
+    column, row = place[column], row[place[column] >= 0]
+    column = column[column >= 0]
+    by_column = np.argsort(column, kind="stable")
+    column, row = column[by_column], row[by_column]
+    shared = np.zeros((len(weighted), len(weighted)))
+    for start in range(0, len(common), columns):
+        part = slice(*np.searchsorted(column, [start, start + columns]))
+        reach = np.zeros((len(weighted), min(columns, len(common) - start)))
+        reach[row[part], column[part] - start] = np.sqrt(rise[common[column[part]]])
+        shared += reach @ reach.T
+    near = shared >= similarity * (totals[:, None] + totals - shared) - 1e-9
+    np.fill_diagonal(near, True)
+    group = np.arange(len(weighted))
     while True:
-        crowded = open_members.groupBy("bucket").count().where("count > 1").select("bucket")
-        open_members = stored(open_members.join(crowded, "bucket", "left_semi"), "band_members")
-        if open_members.isEmpty():
-            return found if found is not None else nodes.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
-        seats = F.pmod(F.xxhash64("node", "bucket"), F.lit(leaders))
-        order = F.xxhash64("node", F.pmod("bucket", F.lit(LEADERSHIPS)))
-        heads = open_members.groupBy("bucket", seats.alias("seat")).agg(F.min_by("node", order).alias("leader")).drop("seat")
-        met = open_members.join(heads, "bucket")
-        pairs = met.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        scored = stored(pairs.join(nodes.select(F.col("node").alias("a"), F.col("samples").alias("left")), "a")
-                        .join(nodes.select(F.col("node").alias("b"), F.col("samples").alias("right")), "b")
-                        .select("a", "b", agreed.alias("agreed")).where(F.col("agreed") >= similarity - 0.25), "band_pairs")
-        found = scored.select("a", "b") if found is None else found.unionAll(scored.select("a", "b"))
-        close = scored.where(F.col("agreed") >= similarity)
-        close = close.select(F.col("a").alias("node"), F.col("b").alias("leader")).unionAll(close.select(F.col("b").alias("node"), F.col("a").alias("leader")))
-        settled = met.join(close, ["node", "leader"], "left_semi").select("node", "bucket").unionAll(met.where("node = leader").select("node", "bucket"))
-        open_members = open_members.join(settled.distinct(), ["node", "bucket"], "left_anti")
-        leaders *= 8
-
-
-def verified_links(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
-    """The ``(a, b)`` whose whole ``texts (node, text)`` reach ``similarity`` as weighted Jaccard similarity."""
-    shared = pairs.sparkSession.sparkContext.broadcast(idf)
-
-    def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        leader, weighed = None, None
-        for frame in frames:
-            kept = []
-            for a, left, right in zip(frame["a"], frame["left"], frame["right"]):
-                if a != leader:
-                    leader, weighed = a, weigh(shingles(left), shared.value)
-                kept.append(weighted_jaccard(weighed, weigh(shingles(right), shared.value)) >= similarity)
-            yield frame.loc[kept, ["a", "b"]]
-
-    return (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .select("a", "b", "left", "right").mapInPandas(verify, "a long, b long"))
+        lower = np.where(near, group, len(group)).min(axis=1)
+        lower = lower[lower]
+        if (lower == group).all():
+            return group
+        group = lower
+
+
+def verified_links(met: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that join all nodes whose whole ``texts (node, text)`` meet in a block and reach ``similarity``."""
+    shared = met.sparkSession.sparkContext.broadcast(idf)
+
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        nodes = block["node"].to_numpy()
+        group = similar_groups([weigh(shingles(text), shared.value) for text in block["text"]], similarity)
+        linked = group != np.arange(len(group))
+        return pd.DataFrame({"a": nodes[linked], "b": nodes[group[linked]]})
+
+    return met.join(texts, "node").groupBy("bucket", "low", "high").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -205,14 +221,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     """
     idf = inverse_frequencies(documents)
     signed = stored(sign(documents, idf), "near_samples")
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("samples").alias("samples"), F.min(F.struct("doc_id", "version")).alias("place"))
+    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("samples").alias("samples"), F.min(F.struct("doc_id", "version", "size")).alias("place"))
     nodes = stored(nodes, "near_nodes")
-    pairs = checkpointed(candidate_pairs(nodes.select("node", "samples"), similarity).distinct())
-    members = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = nodes.join(members, "node", "left_semi").select("node", "place.version", F.col("place.doc_id").alias("id"))
+    met = stored(shared_buckets(nodes.select("node", "place.size", "samples")), "near_buckets")
+    wanted = nodes.join(met, "node", "left_semi").select("node", "place.version", F.col("place.doc_id").alias("id"))
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(wanted, "version").where(F.col("doc_id").eqNullSafe(F.col("id")))
     texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "near_texts")
-    groups = components(verified_links(pairs, texts, idf, similarity))
+    groups = components(verified_links(met, texts, idf, similarity))
     grouped = signed.select("doc_id", "node").join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))
     names = grouped.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("class_id"))
     return grouped.join(names, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
