@@ -68,6 +68,19 @@ def test_repeated_passage_stays_once(spark):
         assert got[i].split() == texts[i][1].replace(passage, "").split()
 
 
+@pytest.mark.parametrize("sentence_words", [0, 22])
+def test_passage_of_51_words_is_found_wherever_it_starts(spark, sentence_words):
+    def words(seed):  # made-up words, with a mark after each sentence if there are sentences
+        found = " ".join(_sentences(seed, 20)).lower().replace(".", "").split()
+        return [word + "." if sentence_words and i % sentence_words == 0 else word for i, word in enumerate(found, seed)]
+
+    passages = {i: words(i)[60:111] for i in range(100, 160)}
+    texts = [(i + copy, " ".join([*words(i + copy + 1000)[:70], *passage, *words(i + copy + 3000)[:70]])) for i, passage in passages.items() for copy in (0, 500)]
+    got = {r["doc_id"]: r["text"] for r in span_dedup.drop_repeated_spans(_documents(spark, texts)).collect()}
+    for i in passages:
+        assert len(got[i].split()) == 191 and 140 <= len(got[i + 500].split()) <= 166
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="no vocabulary files")
 def test_encoding_equals_merging_by_rank():
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")

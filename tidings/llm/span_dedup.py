@@ -1,13 +1,15 @@
-"""Removal of passages that repeat across documents, by sliding spans of sentences.
+"""Removal of passages that repeat across documents, by sliding spans of text parts.
 
-Every run of consecutive sentences that is just long enough is hashed, forwards
-from each sentence and backwards from each, so the runs inside a passage cover
-all of it wherever it lies.  Hashes are joined over the whole corpus; sentences
-covered by a run that occurred before are removed.
+Texts are cut at sentence ends and after words picked by their content, so a
+passage is cut alike wherever it lies.  Every run of consecutive parts that is
+just long enough is hashed, forwards from each part and backwards from each, so
+the runs inside a passage cover it.  Hashes are joined over the whole corpus;
+parts covered by a run that occurred before are removed.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,44 +24,40 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tidings.llm.common import slices, table, with_places, with_text
 
 MIN_WORDS = 25
-MIN_SENTENCES = 2
-LONG_SENTENCE = 24
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)\s*|[.!?]+|\n\s*|$)")
-WORD = re.compile(r"\S+\s*")
+MIN_PARTS = 2
+PICKED = 3  # one word in so many ends a part
+WORD = re.compile(r"[^\s.!?]*[.!?]*\s*")
+SENTENCE_END = re.compile(r"[.!?]\s*\Z|\n\s*\Z")
 
 
-def sentences(text: str) -> list[str]:
-    """``text`` cut after sentence marks and line ends; joined, the parts give the text again.
+@functools.lru_cache(1 << 17)
+def _ends_part(word: str) -> bool:
+    bare = word.strip().lower()
+    return SENTENCE_END.search(word) is not None or bare != "" and zlib.crc32(bare.encode("utf-8", "replace")) % PICKED == 0
 
-    A sentence of more than ``LONG_SENTENCE`` words is also cut after words
-    picked by their checksum, so that texts without marks can be compared
-    wherever a shared passage starts.
-    """
-    parts = []
-    for part in SENTENCE.findall(text):
-        if part.count(" ") < LONG_SENTENCE:
-            parts.append(part)
-            continue
-        start = 0
-        for word in WORD.finditer(part):
-            if zlib.crc32(word.group().strip().encode("utf-8", "replace")) % 8 == 0:
-                parts.append(part[start:word.end()])
-                start = word.end()
-        parts.append(part[start:])
-    return [part for part in parts if part]
+
+def text_parts(text: str) -> list[str]:
+    """``text`` cut after sentence marks, line ends and words picked by their checksum; joined, the parts give the text again."""
+    parts, start, at = [], 0, 0
+    for word in WORD.findall(text):
+        at += len(word)
+        if _ends_part(word):
+            parts.append(text[start:at])
+            start = at
+    return [*parts, text[start:]] if start < len(text) else parts
 
 
-def spans(words: np.ndarray, text_of: np.ndarray, min_words: int = MIN_WORDS, min_sentences: int = MIN_SENTENCES) -> tuple[np.ndarray, np.ndarray]:
-    """First and last (exclusive) sentences of the runs of several texts, given one after the other.
+def spans(words: np.ndarray, text_of: np.ndarray, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> tuple[np.ndarray, np.ndarray]:
+    """First and last (exclusive) parts of the runs of several texts, given one after the other.
 
-    ``words`` counts each sentence's words and ``text_of`` numbers its text.  A
-    run is the shortest from a sentence on, or back from one, with enough words
-    and sentences; it stays within one text.
+    ``words`` counts each part's words and ``text_of`` numbers its text.  A run
+    is the shortest from a part on, or back from one, with enough words and
+    parts; it stays within one text.
     """
     here = np.arange(len(words))
     totals = np.concatenate([[0], np.cumsum(words)])
-    ends = np.maximum(np.searchsorted(totals, totals[:-1] + min_words), here + min_sentences)
-    starts = np.minimum(np.searchsorted(totals, totals[1:] - min_words, side="right") - 1, here + 1 - min_sentences)
+    ends = np.maximum(np.searchsorted(totals, totals[:-1] + min_words), here + min_parts)
+    starts = np.minimum(np.searchsorted(totals, totals[1:] - min_words, side="right") - 1, here + 1 - min_parts)
     forward = ends <= len(words)
     forward[forward] = text_of[ends[forward] - 1] == text_of[forward]
     back = starts >= 0
@@ -68,7 +66,7 @@ def spans(words: np.ndarray, text_of: np.ndarray, min_words: int = MIN_WORDS, mi
 
 
 def span_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every run from its sentences' hashes: their polynomial, the same wherever the run lies."""
+    """A 64-bit hash of every run from its parts' hashes: their polynomial, the same wherever the run lies."""
     factor = 0x9E3779B97F4A7C15
     powers = np.cumprod(np.full(len(hashes), factor, dtype=np.uint64))
     inverse = np.cumprod(np.full(len(hashes), pow(factor, -1, 1 << 64), dtype=np.uint64))
@@ -76,26 +74,26 @@ def span_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
     return ((sums[last] - sums[first]) * inverse[first]).view(np.int64)
 
 
-def _hash_spans(min_words: int, min_sentences: int):
+def _hash_spans(min_words: int, min_parts: int):
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text"):
-            cut = [[part.lower().split() for part in sentences(text)] for text in frame["text"]]
+            cut = [[part.lower().split() for part in text_parts(text)] for text in frame["text"]]
             sizes = [len(parts) for parts in cut]
             words = np.array([len(part) for parts in cut for part in parts], dtype=np.int64)
             hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(part)) for parts in cut for part in parts], dtype=np.uint64)
             text_of = np.repeat(np.arange(len(cut)), sizes)
             begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-            first, last = spans(words, text_of, min_words, min_sentences)
+            first, last = spans(words, text_of, min_words, min_parts)
             row = text_of[first]
             yield pd.DataFrame({"span": span_hashes(hashes, first, last), "doc": frame["doc"].to_numpy()[row],
                                 "version": frame["version"].to_numpy()[row], "first": first - begin[first], "last": last - begin[first]})
     return hashed
 
 
-def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_sentences: int = MIN_SENTENCES) -> DataFrame:
-    """``(doc, version, ranges)``: sentence ranges that occurred before, in a smaller id or earlier in the text."""
+def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> DataFrame:
+    """``(doc, version, ranges)``: ranges of parts that occurred before, in a smaller id or earlier in the text."""
     found = (documents.where("length(text) > 0")
-             .mapInPandas(_hash_spans(min_words, min_sentences), "span long, doc long, version long, first int, last int"))
+             .mapInPandas(_hash_spans(min_words, min_parts), "span long, doc long, version long, first int, last int"))
     place = F.struct("doc", "version", "first")
     origins = found.groupBy("span").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").select("span", "origin")
     return (found.join(origins, "span").where(place != F.col("origin"))
@@ -109,27 +107,28 @@ def _without_spans(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         if spans_of is None:
             rows.append((text, 0, 0))
             continue
-        parts = sentences(text)
+        parts = text_parts(text)
         gone = np.zeros(len(parts) + 1, dtype=np.int64)
         for first, last in spans_of:
             gone[first] += 1
             gone[last] -= 1
         gone = np.cumsum(gone)[:-1] > 0
         words = sum(len(part.split()) for part, out in zip(parts, gone) if out)
-        rows.append(("".join(part for part, out in zip(parts, gone) if not out), int(gone.sum()), words))
+        sentence = np.cumsum([0, *(SENTENCE_END.search(part) is not None for part in parts[:-1])])
+        rows.append(("".join(part for part, out in zip(parts, gone) if not out), len(np.unique(sentence[gone])), words))
     return pd.DataFrame(rows, columns=["text", "removed_sentences", "removed_words"])
 
 
-def drop_repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_sentences: int = MIN_SENTENCES) -> DataFrame:
+def drop_repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> DataFrame:
     """``documents`` without the passages that occurred before; all other columns stay.
 
-    A passage counts as repeated when a run of at least ``min_sentences``
-    sentences and ``min_words`` words is equal but for case and white space.
+    A passage counts as repeated when a run of at least ``min_parts`` parts
+    and ``min_words`` words is equal but for case and white space.
     Its first place stays: the smallest id, then the earliest in the text.
     Null, empty and shorter texts stay as they are.  Rows without an id come
     before all others; of repeated rows with one id and text all are cut alike.
     """
-    frame, ranges = with_places(documents, lambda texts: repeated_spans(texts, min_words, min_sentences), "ranges")
+    frame, ranges = with_places(documents, lambda texts: repeated_spans(texts, min_words, min_parts), "ranges")
     return with_text(documents, frame, _without_spans("text", ranges)["text"])
 
 
