@@ -49,6 +49,16 @@ def test_language_is_learned_from_labels(spark):
     assert got[100] == got[101] == got[102] == "und" and got[None] == "xx"
 
 
+def test_rare_language_is_learned_from_a_bounded_sample(spark):
+    rng = random.Random(2)
+    words = {"xx": ["ola", "lumo", "samo", "tilo"], "yy": ["krst", "vrgh", "zdrk", "prtn"], "zz": ["qeewu", "wuqee", "eequw"]}  # made-up languages
+    rows = [(" ".join(rng.choices(words[lang], k=12)), lang) for lang in ["xx", "yy"] * 2000 + ["zz"] * 8]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), max_rows=60)
+    assert [language.score_text(model, " ".join(words[lang]))[0] for lang in words] == list(words)
+    assert language.language_shares({"xx": 2000, "yy": 2000, "zz": 8, "none": 0}, 60) == {"none": 1, "zz": 1, "xx": 0.013, "yy": 0.013}
+    assert language.language_shares({"xx": 20, "yy": 30}, 60) == {"xx": 1, "yy": 1}
+
+
 def test_shared_lines_stay_in_the_largest_document(spark):
     shared = "This line is shared and it has more than forty characters"
     texts = [(i, f"own {i}\n  {shared.upper() if i % 2 else shared}\t\nshort") for i in range(6)] + [(6, None), (7, ""), (None, "alone")]

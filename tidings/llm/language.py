@@ -78,20 +78,33 @@ def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "bucket": used.astype("int32"), "n": total[used]})
 
 
+def language_shares(sizes: dict[str, int], max_rows: int) -> dict[str, float]:
+    """The part of each language's texts to learn from: all of a rare language, and of the others equally many texts."""
+    shares, left = {}, max_rows
+    for i, lang in enumerate(sorted(sizes, key=lambda lang: (sizes[lang], lang))):
+        shares[lang] = min(1.0, left / (len(sizes) - i) / max(sizes[lang], 1))
+        left -= shares[lang] * sizes[lang]
+    return shares
+
+
 def train_language_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on rows of ``(text, lang)``; rows with a null in either are left out.
 
-    At most about ``max_rows`` rows are used: with more, each text takes part
-    by its hash, so the choice is stable and equal texts go together.  Raises
-    ``ValueError`` when no row is labelled.
+    At most about ``max_rows`` rows are used, shared among the languages so that
+    a rare one is learned from all its texts.  Of a frequent language each text
+    takes part by its hash, so the choice is stable and equal texts go together.
+    Raises ``ValueError`` when no row is labelled.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()}
+    found = labelled.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("rows"), F.count("text").alias("texts")).collect()
+    sizes = {r["lang"]: r["rows"] for r in found}
     if not sizes:
         raise ValueError("no labelled rows to learn languages from")
-    share = min(1.0, max_rows / sum(sizes.values()))
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = language_shares({r["lang"]: r["texts"] for r in found}, max_rows)
+    limits = [F.lit(x) for lang, share in shares.items() if share < 1 for x in (lang, int(share * (1 << 53)))]
+    if limits:
+        limit = F.coalesce(F.try_element_at(F.create_map(*limits), F.col("lang")), F.lit(1 << 53))
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 53)) < limit)
     grams = (rows.mapInPandas(_count_grams, "lang string, bucket int, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = tuple(sorted(sizes))
