@@ -192,3 +192,18 @@ def test_main_text_leaves_the_surroundings_out(spark):
         n = zlib.crc32(bytes([i]))
         assert got[i] == f"Title {n}\nFirst & {n} line\nSecond {n}"
     assert got[8] == "alone" and got[9] == ""
+
+
+def test_article_is_told_from_a_notice_in_a_like_container():
+    page = "<body><div>Same notice everywhere</div><div><p>Article {0}</p><p>More {0}</p></div></body>"
+    wrapper = html_text.induce_wrapper([page.format(i) for i in range(4)])
+    assert html_text.main_text(page.format(9), wrapper) == "Article 9\nMore 9"
+    assert html_text.main_text("<body><div><p>Without notice</p></div></body>", wrapper) == "Without notice"
+    assert "Second" in html_text.main_text(page.format(9).replace("</body>", "<div>Second part</div></body>"), wrapper)
+
+
+def test_article_part_that_the_first_example_lacks_is_kept():
+    page = "<body><main><div class=a><p>Start {0}</p></div>{1}</main><div>Imprint</div></body>"
+    pages = [page.format(i, f"<section><p>End {i}</p></section>" if i else "") for i in range(4)]
+    wrapper = html_text.induce_wrapper(pages)
+    assert [html_text.main_text(p, wrapper) for p in pages] == ["Start 0", *(f"Start {i}\nEnd {i}" for i in range(1, 4))]

@@ -2,15 +2,18 @@
 
 Pages of one host share a template.  A few example pages of each host are
 parsed and their trees aligned by simple tree matching.  Nodes with the same
-text everywhere belong to the template; the varying ones are slots, and the
-smallest container around all slots is where the host keeps its articles.
-Every page is then read from that container.
+text everywhere belong to the template; the varying ones, and those that a
+single page has, are slots, and the smallest container around all slots is
+where the host keeps its articles.  Every page is then read from that
+container, which is told from others of its name by their fixed texts.
 """
 
 from __future__ import annotations
 
 import html
+import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -136,10 +139,10 @@ def blocks(node: Node) -> list[str]:
 
 
 class Slot:
-    """A template node: the distinct texts that aligned pages have there, and its children."""
+    """A template node: its elements in the aligned pages, the distinct texts they have there, and its children."""
 
     def __init__(self, node: Node):
-        self.name, self.tag = node.name, node.tag
+        self.name, self.tag, self.nodes = node.name, node.tag, [node]
         self.texts = {_own_text(node)}
         self.children = _runs(node)
 
@@ -181,44 +184,76 @@ def match_trees(left: Slot, right: Slot) -> tuple[int, list]:
     return best[-1][-1][0] + 1, found
 
 
+def merge_tree(template: Slot, other: Slot) -> None:
+    """Add a page to the template: texts of matched nodes, and the nodes that the template lacks at their place."""
+    pairs = match_trees(template, other)[1]
+    partner = {id(match): slot for slot, match in pairs}
+    for slot, match in pairs:
+        slot.texts |= match.texts
+        slot.nodes += match.nodes
+        at = 0
+        for child in match.children:
+            if id(child) in partner:
+                at = next(i for i, c in enumerate(slot.children) if c is partner[id(child)]) + 1
+            else:
+                slot.children.insert(at, child)
+                at += 1
+
+
 def induce_wrapper(pages: list[str | None]) -> str:
-    """The path of names, joined by newlines, to the container of the varying texts in pages of one template."""
-    trees = [Slot(parse(page)) for page in pages]
-    template, others = trees[0], trees[1:]
+    """The way to the container of the varying texts in pages of one template, as JSON; empty if nothing varies.
+
+    Each step is the container's name and the checksums of the texts that other
+    containers of that name have beside it.
+    """
+    template, *others = [Slot(parse(page)) for page in pages]
     for other in others:
-        for slot, match in match_trees(template, other)[1]:
-            slot.texts |= match.texts
-    path = _container(template, len(trees) > 1)
-    return "\n".join(path if path is not None else _container(template, False) or [])
+        merge_tree(template, other)
+    steps = []
+    for slot in _container(template, len(pages) > 1) or []:
+        beside = {_checksum(node) for c in template.children if c is not slot and c.name == slot.name for node in c.nodes}
+        steps.append([slot.name, sorted(beside)])
+        template = slot
+    return json.dumps(steps) if steps else ""
 
 
-def _container(slot: Slot, varying: bool) -> list[str] | None:
-    """Names from ``slot`` down to the smallest container of all texts (if ``varying``, of those that differ)."""
+def _checksum(node: Node) -> int:
+    return zlib.crc32("\n".join(blocks(node)).encode("utf-8", "replace"))
+
+
+def _container(slot: Slot, varying: bool) -> list[Slot] | None:
+    """The way from ``slot`` down to the smallest container of all texts (if ``varying``, of those that differ or that one page has)."""
     inside = [(child, path) for child in slot.children if (path := _container(child, varying)) is not None]
-    own = len(slot.texts) > 1 if varying else any(slot.texts)
+    own = any(slot.texts) and (not varying or len(slot.texts) > 1 or len(slot.nodes) == 1)
     if not inside and not own:
         return None
     only = inside[0] if len(inside) == 1 and not own else None
     if only and only[0].tag in CONTAINERS:
-        return [only[0].name, *only[1]]
+        return [only[0], *only[1]]
     return []
 
 
 def main_text(page: str | None, wrapper: str = "") -> str:
     """Text blocks of the page's article, joined by newlines; a page without the host's container is read by itself."""
     root = parse(page)
-    part = _follow(root, wrapper.split("\n")) if wrapper else None
+    part = _follow(root, json.loads(wrapper)) if wrapper else None
     if part is None:
         own = _container(Slot(root), False)
-        part = _follow(root, own) if own else root
-    return "\n".join(blocks(part or root))
-
-
-def _follow(node: Node, path: list[str]) -> Node | None:
-    for name in path:
-        node = next((c for c in node.children if isinstance(c, Node) and c.name == name and not c.aside), None)
-        if node is None:
+        part = own[-1].nodes[0] if own else root
+    return "\n".join(blocks(part))
+
+
+def _follow(node: Node, steps: list) -> Node | None:
+    """The container that ``steps`` lead to, or the one around it where several could be meant, so that no text is lost."""
+    for name, beside in steps:
+        found = [c for c in node.children if isinstance(c, Node) and c.name == name and not c.aside]
+        if beside or len(found) > 1:
+            found = [c for c in found if c.children and _checksum(c) not in beside]
+        if len(found) > 1:
+            return node
+        if not found:
             return None
+        node = found[0]
     return node
 
 
