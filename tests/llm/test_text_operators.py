@@ -155,6 +155,15 @@ def test_near_copies_share_a_class(spark):
     assert got == {5: 3, 3: 3, 4: 3, 1: 1, 7: 7, 8: 8, 9: 9}
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, two, three, four = (" ".join(_sentences(seed, 20)) for seed in (20, 21, 22, 23))
+    texts = [(1, one), (2, one), (2, two), (3, three), (3, three), (4, three), (None, four), (None, four), (None, one), (5, None), (5, ""), (5, "")]
+    got = near_dedup.drop_near_duplicates(_documents(spark, texts))
+    assert got.columns == ["doc_id", "text", "lang", "n_chars", "positions"]
+    want = [(1, one), (2, two), (3, three), (None, four), (5, None), (5, ""), (5, "")]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_large_group_of_near_copies_is_linked_as_by_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 50)
     rng, base = random.Random(8), " ".join(_sentences(8, 16)).split()

@@ -210,15 +210,8 @@ def verified_links(met: DataFrame, texts: DataFrame, idf: np.ndarray, similarity
     return met.join(texts, "node").groupBy("bucket", "low", "high").applyInPandas(link, "a long, b long")
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, class_id)``: documents linked by near-duplicates share the smallest id of their class.
-
-    Documents with the same words in the same order are one node, so groups of
-    copies of any size cost one comparison.  Null texts and texts without a
-    word are in no class but their own.  Repeated rows repeat; a null id stays
-    null, and a class whose ids are all null has a null class.  Other columns
-    are ignored.
-    """
+def grouped_rows(documents: DataFrame, similarity: float) -> DataFrame:
+    """``(doc_id, version, node)`` of every row: rows of one class have one node, rows without a word have none."""
     idf = inverse_frequencies(documents)
     signed = stored(sign(documents, idf), "near_samples")
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("samples").alias("samples"), F.min(F.struct("doc_id", "version", "size")).alias("place"))
@@ -228,16 +221,46 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(wanted, "version").where(F.col("doc_id").eqNullSafe(F.col("id")))
     texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "near_texts")
     groups = components(verified_links(met, texts, idf, similarity))
-    grouped = signed.select("doc_id", "node").join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))
+    return signed.select("doc_id", "version", "node").join(groups, "node", "left").select("doc_id", "version", F.coalesce("component", "node").alias("node"))
+
+
+def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, class_id)``: documents linked by near-duplicates share the smallest id of their class.
+
+    Documents with the same words in the same order are one node, so groups of
+    copies of any size cost one comparison.  Null texts and texts without a
+    word are in no class but their own.  Repeated rows repeat; a null id stays
+    null, and a class whose ids are all null has a null class.  Other columns
+    are ignored.
+    """
+    grouped = grouped_rows(documents, similarity)
     names = grouped.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("class_id"))
     return grouped.join(names, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The document with the smallest id of every class, with all its columns; rows without an id stay."""
-    key = free_name(documents, "other_id")
-    others = near_duplicate_classes(documents, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias(key)).distinct()
-    return documents.join(others, documents["doc_id"] == others[key], "left_anti")
+    """One row of every class, with all its columns.
+
+    It is the row with the smallest id, and of several texts with that id the
+    one with the smallest hash.  Rows without an id come after all others.  Of
+    repeated rows the one with the smallest hash of all columns stays.  Rows
+    whose text has no word all stay.
+    """
+    doc, version, kept = (free_name(documents, wish) for wish in ("class_doc", "class_version", "class_kept"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "version")
+    rows = grouped_rows(documents, similarity).where("node IS NOT NULL").groupBy("node", "doc_id", "version").agg(F.count("*").alias("n"))
+    rows = stored(rows, "near_rows")
+    first = rows.groupBy("node").agg(F.min(place).alias("first"), F.sum("n").alias("all")).where(F.col("all") > 1)
+    marked = rows.join(first, "node").withColumn("kept", place == F.col("first")).where("NOT kept OR n > 1")
+    marked = stored(marked.select(F.col("doc_id").alias(doc), F.col("version").alias(version), F.col("kept").alias(kept)), "near_others")
+    same = documents["doc_id"].eqNullSafe(marked[doc]) & (F.xxhash64(documents["text"]) == marked[version])
+    single = documents.join(marked, same, "left_anti")
+    repeated = marked.where(kept)
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*[documents[name] for name in documents.columns])
+    chosen = documents.join(repeated, same).groupBy(doc, version).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias(kept))
+    return single.unionAll(chosen.select(f"{kept}.*"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
