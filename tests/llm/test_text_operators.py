@@ -55,6 +55,8 @@ def test_rare_language_is_learned_from_a_bounded_sample(spark):
     rows = [(" ".join(rng.choices(words[lang], k=12)), lang) for lang in ["xx", "yy"] * 2000 + ["zz"] * 8]
     model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), max_rows=60)
     assert [language.score_text(model, " ".join(words[lang]))[0] for lang in words] == list(words)
+    whole = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert np.array_equal(model.log_probs[:, 2], whole.log_probs[:, 2])
     assert language.language_shares({"xx": 2000, "yy": 2000, "zz": 8, "none": 0}, 60) == {"none": 1, "zz": 1, "xx": 0.013, "yy": 0.013}
     assert language.language_shares({"xx": 20, "yy": 30}, 60) == {"xx": 1, "yy": 1}
 
