@@ -126,10 +126,12 @@ def test_whitening_equals_the_covariance_eigenvectors(spark, monkeypatch):
     rows = [(2**53 + i, v) for i, v in enumerate(x.tolist())]
     odd = [(5, None), (None, rows[0][1]), (6, [1, 2]), (7, [])]
     frame = spark.createDataFrame(rows + odd + rows[:1], "vec_id long, vector array<long>").repartition(7)
-    found = whitening.whiten(frame, 4).toPandas()
+    result = whitening.whiten(frame, 4)
+    assert result.where("vec_id IS NULL").count() == 4
+    found = result.where("vec_id IS NOT NULL").toPandas()
     whole = np.vstack([x, x[:1], x[:1]]).astype(object)
     n = len(whole)
-    assert len(found) == 4 * n and set(found["n"]) == {n} and found["identity_error"].max() < 1e-9
+    assert len(found) == 4 * (n - 1) and set(found["n"]) == {n} and found["identity_error"].max() < 1e-9
     variances, vectors = np.linalg.eigh(np.cov(whole.astype(float).T, bias=True))
     for component, rows_of in found[found["vec_id"] > 2**53].groupby("component"):
         got = rows_of.sort_values("vec_id")
