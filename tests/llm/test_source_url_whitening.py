@@ -137,7 +137,7 @@ def test_whitening_equals_the_covariance_eigenvectors(spark, monkeypatch):
         got = rows_of.sort_values("vec_id")
         want = (x[1:] - whole.astype(float).mean(axis=0)) @ vectors[:, -component] / np.sqrt(variances[-component])
         assert np.abs(got["whitened"].to_numpy()) == pytest.approx(np.abs(want), rel=1e-7, abs=1e-9)
-        assert set(got["explained"]) == {pytest.approx(variances[-component] / variances.sum())}
+        assert got["explained"].to_numpy() == pytest.approx(variances[-component] / variances.sum())
         sums = whole.sum(axis=0)
         assert [int(d) for d in got["deviation"]] == [sum((n * v - sums) ** 2) for v in x[1:].astype(object)]
 
