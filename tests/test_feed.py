@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from tidings.plans import feeds
 from tidings.sources import feed
-from tidings.streaming import ingest
-from tidings.streaming.sinks import FolderTable
 
 
 @dataclass(frozen=True)
@@ -58,24 +56,6 @@ def test_replay_answers_each_request(spark, folder):
     assert joined.where(F.col("fetched_at") != F.col("m")).count() == 0
 
 
-def test_live_poll_stream(spark, tmp_path):
-    target, ckpt = str(tmp_path / "live"), str(tmp_path / "ckpt")
-    q = ingest.live_poll_stream(spark, requests_frame(spark), CannedTransport("https://feed.invalid/top"),
-                                target, ckpt, interval="4 seconds")
-    deadline = time.time() + 90
-    try:
-        # Stop between triggers, once a batch with ticks has been committed.
-        while time.time() < deadline and not any(p["numInputRows"] > 0 for p in q.recentProgress):
-            time.sleep(0.5)
-    finally:
-        q.stop()
-    archive = FolderTable(f"{target}/archive").read(spark, "timestamp timestamp, news string")
-    assert archive.count() > 0
-    assert {r["news"] for r in archive.select("news").distinct().collect()} == {"Made-up headline", None}
-    responses = FolderTable(f"{target}/responses").read(spark, "status_code int")
-    assert {r["status_code"] for r in responses.select("status_code").distinct().collect()} == {200, 429}
-
-
 def test_replay_matches_sql(spark, folder):
     from conftest import assert_same, duck
     assert_same(feeds.fetch_feed(spark, folder), duck(folder), feeds.FETCH_FEED_SQL)

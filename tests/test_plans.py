@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from tidings.plans import archive, corpus, evaluation, features, feeds, messages, model
-from tidings.streaming.sinks import FolderTable
 
 
 def plan_text(df) -> str:
@@ -32,13 +31,3 @@ def test_no_python_evaluation(spark, folder, job):
     plan = plan_text(job(spark, folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
-
-
-def test_folder_table_keeps_a_replayed_batch_once(spark, tmp_path):
-    table = FolderTable(str(tmp_path / "t"))
-    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    table.write_batch(batch, 7)
-    table.write_batch(batch, 7)
-    table.write_batch(batch.limit(1), 8)
-    assert sorted(tuple(r) for r in table.read(spark, "k int, v string").collect()) == [(1, "a"), (1, "a"), (2, "b")]
-    assert table.latest(spark, "k int, v string").count() == 1

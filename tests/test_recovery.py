@@ -1,4 +1,4 @@
-"""Tables stored as folders, half-written and replayed batches, repeated publishing, strict JSON."""
+"""Tables stored as folders, half-written batches, repeated publishing, strict JSON."""
 
 from __future__ import annotations
 
@@ -9,52 +9,46 @@ from pyspark.sql import functions as F
 
 from tidings.functions.json import accept_repeated_names, is_object, parse_json
 from tidings.operators.archive import with_file_path
-from tidings.operators.messages import dedup_messages
 from tidings.operators.responses import article_messages
 from tidings.sources.broker import FolderTopic
-from tidings.sources.tables import read_table, stream_table
-from tidings.streaming.sinks import FolderTable, run_available
+from tidings.sources.tables import SCHEMAS, read_table, stream_table
+from tidings.streaming.sinks import append_files, latest_totals, run_available
 
 
 def _streamed(spark, folder, name, path):
-    table = FolderTable(f"{path}/out")
-    query = (stream_table(spark, folder, name).writeStream.foreachBatch(table.write_batch)
-             .option("checkpointLocation", f"{path}/checkpoint").trigger(availableNow=True).start())
-    run_available(query)
-    return table
+    run_available(append_files(stream_table(spark, folder, name), f"{path}/out", f"{path}/checkpoint"))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{path}/out")
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, folder, tmp_path):
     rows = read_table(spark, folder, "news_messages")
     rows.repartition(3).write.parquet(str(tmp_path / "data/news_messages.parquet"))
-    schema = ", ".join(f"{n} {t}" for n, t in rows.dtypes)
     for number, place in enumerate((folder, str(tmp_path / "data"))):
-        assert _streamed(spark, place, "news_messages", tmp_path / str(number)).read(spark, schema).count() == rows.count()
+        assert _streamed(spark, place, "news_messages", tmp_path / str(number)).count() == rows.count()
 
 
-def test_second_query_adds_its_batches_to_the_same_table(spark, folder, tmp_path):
-    table = FolderTable(str(tmp_path / "table"))
-    for number in range(2):
-        query = (stream_table(spark, folder, "feed_requests").writeStream.foreachBatch(table.write_batch)
-                 .option("checkpointLocation", str(tmp_path / f"checkpoint{number}")).trigger(availableNow=True).start())
-        run_available(query)
-    assert table.read(spark, "request_id long").count() == 2 * read_table(spark, folder, "feed_requests").count()
+def test_half_written_batch_is_not_read(spark, folder, tmp_path):
+    written = _streamed(spark, folder, "feed_requests", tmp_path)
+    rows = read_table(spark, folder, "feed_requests")
+    rows.limit(1).write.parquet(str(tmp_path / "unfinished"))
+    part = next((tmp_path / "unfinished").glob("*.parquet"))
+    (tmp_path / "out" / part.name).write_bytes(part.read_bytes())
+    assert spark.read.schema(SCHEMAS["feed_requests"]).parquet(str(tmp_path / "out")).count() == written.count() == rows.count()
 
 
-def test_half_written_batch_is_not_read(spark, tmp_path):
-    table = FolderTable(str(tmp_path))
-    rows = spark.createDataFrame([(1,), (2,)], "k int")
-    rows.limit(1).write.parquet(str(tmp_path / "data/unfinished"))
-    table.write_batch(rows, 0)
-    assert sorted(r["k"] for r in table.read(spark, "k int").collect()) == [1, 2]
+def test_totals_published_again_count_once(spark, tmp_path):
+    path = str(tmp_path / "totals")
+    for batch, n in ((0, 5), (1, 7), (1, 7)):
+        spark.createDataFrame([("good", n, batch), ("bad", 1, batch)], "sentiment string, count long, batch_id long").write.mode("append").parquet(path)
+    assert sorted(tuple(r) for r in latest_totals(spark, path).collect()) == [("bad", 1), ("good", 7)]
 
 
-def test_every_published_record_has_its_own_position(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path / "topic"), "raw_news")
-    values = spark.createDataFrame([("a",), ("b",)], "value string")
+def test_published_articles_are_read_back(spark, tmp_path):
+    topic, other = (FolderTopic(str(tmp_path / "topic"), name) for name in ("raw_news", "other"))
+    values = spark.createDataFrame([(1, 0, "a"), (1, 1, "b")], "response_id long, position int, value string")
     topic.publish(values)
-    topic.publish(values)
-    assert dedup_messages(topic.read(spark)).count() == 4
+    other.publish(values.limit(1))
+    assert sorted((r["response_id"], r["position"], bytes(r["value"])) for r in topic.read(spark).collect()) == [(1, 0, b"a"), (1, 1, b"b")]
 
 
 @pytest.mark.parametrize("text, good", [

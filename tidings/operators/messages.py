@@ -8,28 +8,73 @@ from a non-string title.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.json import accept_repeated_names, article_fields, is_object, member_kind, parse_json, utf8_text
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
+OFFSETS_PER_GROUP = 1_000_000
+NO_TIME = -(2 ** 63)
 
 
-def dedup_messages(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+def dedup_messages(messages: DataFrame) -> DataFrame:
     """One row per record position, with its broker time and value unchanged.
 
-    Works on a batch or a stream.  On a stream without ``watermark`` the seen
-    keys are kept in the state store for ever, which is exact whatever the
-    arrival order; with ``watermark`` (a delay such as ``"1 day"``) state older
-    than the watermark on ``kafka_ts`` is dropped.  That bounds state for
-    unbounded topics, but every record later than the delay is dropped too,
-    also one that was not seen before.
+    Works on a batch or a stream.  A stream remembers the offsets it has seen as
+    ranges, one for each unbroken run of a partition, so its state follows the
+    gaps and not the records, and a new record counts however late it comes.
     """
     rows = messages.select(*RECORD_KEY, "kafka_ts", "value")
-    if watermark is not None and rows.isStreaming:
-        return rows.withWatermark("kafka_ts", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return rows.dropDuplicates(RECORD_KEY)
+    return first_deliveries(rows) if rows.isStreaming else rows.dropDuplicates(RECORD_KEY)
+
+
+def unseen(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places of the ``offsets`` outside all ranges [start, end), the first of equal ones."""
+    first = np.sort(np.unique(offsets, return_index=True)[1])
+    before = np.searchsorted(starts, offsets[first], side="right") - 1
+    inside = (before >= 0) & (offsets[first] < np.append(ends, 0)[before])
+    return first[~inside]
+
+
+def joined_ranges(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest ranges [start, end) that hold the given ones and the new ``offsets``."""
+    if not len(offsets):
+        return starts, ends
+    starts, ends = np.concatenate([starts, offsets]), np.concatenate([ends, offsets + 1])
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    new = np.append(True, starts[1:] > ends[:-1])
+    return starts[new], ends[np.append(new[1:], True)]
+
+
+def _deliver(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    starts, ends = (np.array(part, dtype=np.int64) for part in (state.get if state.exists else ([], [])))
+    for frame in frames:
+        offsets = frame["kafka_offset"].to_numpy(dtype=np.int64)
+        new = unseen(offsets, starts, ends)
+        starts, ends = joined_ranges(offsets[new], starts, ends)
+        yield frame.iloc[new][["topic", "kafka_partition", "kafka_offset", "at", "value"]]
+    state.update((starts.tolist(), ends.tolist()))
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """The streamed records without those whose position came before; records without a position are left out.
+
+    A partition is split into stretches of ``OFFSETS_PER_GROUP`` offsets, which
+    spreads the backlog of a busy one over tasks.
+    """
+    stretch = F.floor(F.col("kafka_offset") / OFFSETS_PER_GROUP).alias("stretch")
+    placed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in RECORD_KEY))
+    at = F.coalesce(F.unix_micros("kafka_ts"), F.lit(NO_TIME)).alias("at")
+    return (placed.select(*RECORD_KEY, at, "value", stretch).groupBy("topic", "kafka_partition", "stretch")
+            .applyInPandasWithState(_deliver, "topic string, kafka_partition int, kafka_offset long, at long, value binary",
+                                    "starts array<long>, ends array<long>", "Append", "NoTimeout")
+            .select(*RECORD_KEY, F.timestamp_micros(F.nullif("at", F.lit(NO_TIME))).alias("kafka_ts"), "value"))
 
 
 def with_article(messages: DataFrame) -> DataFrame:

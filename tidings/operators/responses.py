@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.json import accept_repeated_names, array_member, is_object, member_kind, parse_json, string_member
+from tidings.functions.json import accept_repeated_names, array_member, is_object, json_kind, member_kind, parse_json, string_member
 
 OK = 200
 
@@ -55,6 +55,13 @@ def response_titles(responses: DataFrame) -> DataFrame:
     return usable_responses(responses).select("response_id", "requested_at", titles_of(F.col("_articles")).alias("titles"))
 
 
+def article_texts() -> F.Column:
+    """The JSON text of each article of a parsed response as it stands in the body; null for unusable responses."""
+    texts = F.from_json("body", "struct<articles: array<string>>")["articles"]
+    own = F.zip_with(texts, "_articles", lambda text, a: F.when(text.isNull() | (json_kind(a) == "STRING"), F.to_json(a)).otherwise(text))
+    return F.when(F.col("body_kind") == "usable", F.coalesce(own, F.transform("_articles", lambda a: F.to_json(a))))
+
+
 def article_messages(responses: DataFrame) -> DataFrame:
     """One keyless message per article of a usable response: position, title and UTF-8 JSON value.
 

@@ -68,7 +68,7 @@ GROUP BY k.request_id, status_code, r.country, r.category
 """
 
 
-def feed_to_topic(spark: SparkSession, folder: str, target: broker.Topic | None = None) -> DataFrame:
+def feed_to_topic(spark: SparkSession, folder: str, target: broker.KafkaTopic | None = None) -> DataFrame:
     """One keyless JSON message per article of each usable response, published to ``raw_news``.
 
     Corrupt status-200 responses and skipped responses per status are written
@@ -79,7 +79,7 @@ def feed_to_topic(spark: SparkSession, folder: str, target: broker.Topic | None
     messages = ops.article_messages(resp)
     run = run_folder(spark, "feed_to_topic")
     topic = target or broker.FolderTopic(f"{run}/topic", "raw_news")
-    topic.publish(messages.select("value"))
+    topic.publish(messages)
     ops.corrupt_responses(resp).write.parquet(f"{run}/corrupt_responses")
     ops.skipped_by_status(resp).write.parquet(f"{run}/skipped_by_status")
     return messages

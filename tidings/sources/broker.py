@@ -1,10 +1,9 @@
 """Broker topics: Kafka when the connector is on the classpath, Parquet folders otherwise.
 
-Jobs read and write broker records in the ``news_messages`` shape (topic,
-kafka_partition, kafka_offset, kafka_ts, msg_key, value).  ``KafkaTopic`` maps
-Spark's Kafka source and sink columns to and from that shape; ``FolderTopic``
-keeps the same records in a Parquet folder, which serves where no broker is
-reachable and as a durable landing copy of a topic.
+``KafkaTopic`` maps Spark's Kafka source and sink columns to and from the shape
+of the ``news_messages`` table (topic, kafka_partition, kafka_offset, kafka_ts,
+msg_key, value).  ``FolderTopic`` keeps published articles in a Parquet folder,
+which serves where no broker is reachable.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.session import path_exists
-from tidings.sources.tables import NEWS_MESSAGES
+
+RECORDS = "topic string, response_id long, position int, value binary"
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -59,31 +59,28 @@ class KafkaTopic:
 
 @dataclass
 class FolderTopic:
-    """Broker records kept as Parquet files in a folder (one file set per publish)."""
+    """A topic kept as a Parquet folder of ``RECORDS``, where no broker is reachable.
+
+    A record is known by the response and place that its article comes from.
+    """
 
     path: str
     topic: str
 
-    def publish(self, values: DataFrame) -> None:
-        """Appends one keyless record per row; offsets go on after the largest one stored."""
-        spark = values.sparkSession
-        last = self.read(spark).agg(F.max("kafka_offset")).first()[0] if path_exists(spark, self.path) else None
-        rows = values.select(
-            F.lit(self.topic).alias("topic"),
-            F.spark_partition_id().alias("kafka_partition"),
-            (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + (0 if last is None else last + 1)).alias("kafka_offset"),
-            F.current_timestamp().alias("kafka_ts"),
-            F.lit(None).cast("binary").alias("msg_key"),
-            F.col("value").cast("binary").alias("value"))
-        rows.write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame) -> None:
+        """Appends one keyless record per row of ``(response_id, position, value)``."""
+        self.records(messages).write.mode("append").parquet(self.path)
+
+    def records(self, messages: DataFrame) -> DataFrame:
+        """The rows as they are stored; a stream of them can be appended to an own folder."""
+        return messages.select(F.lit(self.topic).alias("topic"), "response_id", "position", F.col("value").cast("binary").alias("value"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Batch read of every record in the folder."""
-        return spark.read.schema(NEWS_MESSAGES).parquet(self.path).where(F.col("topic") == self.topic)
-
-    def subscribe(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Stream of the records of new files as they land."""
-        reader = spark.readStream.schema(NEWS_MESSAGES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.path).where(F.col("topic") == self.topic)
+        return spark.read.schema(RECORDS).parquet(self.path).where(F.col("topic") == self.topic)
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """Stream of the records of new files as they land; a folder without any is made first."""
+        if not path_exists(spark, self.path):
+            spark.createDataFrame([], RECORDS).write.parquet(self.path)
+        return spark.readStream.schema(RECORDS).parquet(self.path).where(F.col("topic") == self.topic)

@@ -16,31 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings.functions.json import string_member
 from tidings.operators.messages import dedup_messages, with_article
 from tidings.operators.responses import headline_rows
-from tidings.session import run_folder
-from tidings.sources.feed import fetch
+from tidings.session import path_exists, run_folder
 from tidings.sources.tables import HEADLINE_ARCHIVE, NEWS_MESSAGES, stream_table
-from tidings.streaming.sinks import FolderTable, run_available
+from tidings.streaming.sinks import append_files, run_available
 
 POLL_INTERVAL = "600 seconds"
 
-LANDED_RESPONSES = "request_id bigint, requested_at timestamp, status_code int, body string, response_id bigint"
-
 LANDED_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary"
 REPLAY_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, is_corrupt boolean, "
                  "title string, source_name string")
 
 
-def _start(rows: DataFrame, target: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("path", target).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
-
-
 def land_records(records: DataFrame, target: str, checkpoint: str, topic: str = "raw_news",
-                 trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Appends each distinct record of ``topic`` (raw bytes kept) to a Parquet folder."""
-    rows = dedup_messages(records.where(F.col("topic") == topic), watermark)
-    return _start(rows, target, checkpoint, trigger or {"availableNow": True})
+    rows = dedup_messages(records.where(F.col("topic") == topic))
+    return append_files(rows, target, checkpoint, trigger)
 
 
 def replay_decoded(records: DataFrame, target: str, checkpoint: str, topic: str = "news",
@@ -51,7 +42,7 @@ def replay_decoded(records: DataFrame, target: str, checkpoint: str, topic: str
         "kafka_partition", "kafka_offset", "kafka_ts", "is_corrupt",
         F.when(~F.col("is_corrupt"), string_member(F.col("_article"), "$.title")).alias("title"),
         F.when(~F.col("is_corrupt"), string_member(F.col("_article"), "$.source.name")).alias("source_name"))
-    return _start(decoded, target, checkpoint, trigger or {"availableNow": True})
+    return append_files(decoded, target, checkpoint, trigger)
 
 
 def archive_polls(responses: DataFrame, target: str, checkpoint: str, interval: str = POLL_INTERVAL,
@@ -63,7 +54,7 @@ def archive_polls(responses: DataFrame, target: str, checkpoint: str, interval:
     instead consumes what is available now and stops (a backfill run).
     """
     trigger = {"availableNow": True} if catch_up else {"processingTime": interval}
-    return _start(headline_rows(responses), target, checkpoint, trigger)
+    return append_files(headline_rows(responses), target, checkpoint, trigger)
 
 
 def after_end_offsets(records: DataFrame, end_offsets: DataFrame) -> DataFrame:
@@ -112,55 +103,19 @@ def poll_to_archive(spark: SparkSession, folder: str, interval: str = POLL_INTER
     return spark.read.schema(HEADLINE_ARCHIVE).parquet(f"{run}/archive")
 
 
-def poll_headline_stream(spark: SparkSession, folder: str, interval: str = POLL_INTERVAL) -> DataFrame:
-    """The timestamped title stream of the recorded polls, materialised once and read back."""
-    run = run_folder(spark, "poll_headline_stream")
-    run_available(archive_polls(stream_table(spark, folder, "feed_responses"), f"{run}/titles",
-                                f"{run}/checkpoint", interval, catch_up=True))
-    return spark.read.schema(HEADLINE_ARCHIVE).parquet(f"{run}/titles")
+def deliver_latest(spark: SparkSession, records: str, place: str, topic: str = "raw_news", trigger: dict | None = None) -> StreamingQuery:
+    """Appends to ``place``/delivered the records that reach ``topic`` after the subscription began.
 
-
-def subscribe_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivers only ``raw_news`` records beyond the end offsets seen when the subscription starts.
-
-    Over the stored table the subscription starts at its end, so nothing
-    already stored is delivered; records appended later would be.
-    """
-    run = run_folder(spark, "subscribe_latest")
-    records = spark.read.schema(NEWS_MESSAGES).parquet(f"{folder.rstrip('/')}/news_messages.parquet")
-    ends = end_offsets(records)
-    ends.write.parquet(f"{run}/start_offsets")
-    start = spark.read.parquet(f"{run}/start_offsets")
-    stream = stream_table(spark, folder, "news_messages").where(F.col("topic") == "raw_news")
-    delivered = after_end_offsets(dedup_messages(stream), start)
-    run_available(_start(delivered, f"{run}/delivered", f"{run}/checkpoint", {"availableNow": True}))
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{run}/delivered")
-
-
-
-def live_poll_stream(spark: SparkSession, requests: DataFrame, transport, target: str, checkpoint: str,
-                     interval: str = POLL_INTERVAL) -> StreamingQuery:
-    """Polls the feed for every configured request once per ``interval`` and archives the titles.
-
-    A one-row-per-tick rate stream drives the cadence; each micro-batch
-    fetches all requests on the executors, lands the raw responses first (a
-    live feed cannot be replayed) and appends the titles parsed from them.
-    A batch whose folders are already committed is not written again.
+    ``records`` is a folder that broker records land in.  The first call for a
+    ``place`` notes where each partition ends; later calls deliver everything
+    beyond that which was not delivered yet.
     """
-    raw, archive = FolderTable(f"{target}/responses"), FolderTable(f"{target}/archive")
-
-    def poll(ticks: DataFrame, batch_id: int) -> None:
-        if ticks.isEmpty():
-            return
-        fetched = fetch(requests, transport).withColumn("response_id", F.col("request_id"))
-        raw.write_batch(fetched.withColumnRenamed("fetched_at", "requested_at"), batch_id)
-        # Titles are parsed from the landed copy, so each request is fetched once.
-        landed = raw.batch(spark, LANDED_RESPONSES, batch_id)
-        archive.write_batch(headline_rows(landed), batch_id)
-
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return (ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
+    start = f"{place}/start"
+    if not path_exists(spark, start):
+        end_offsets(spark.read.schema(NEWS_MESSAGES).parquet(records), topic).write.parquet(start)
+    arriving = spark.readStream.schema(NEWS_MESSAGES).parquet(records).where(F.col("topic") == topic)
+    new = after_end_offsets(arriving, spark.read.parquet(start))
+    return append_files(dedup_messages(new), f"{place}/delivered", f"{place}/checkpoint", trigger)
 
 
 RESTART_INGEST_SQL = """
@@ -190,9 +145,3 @@ SELECT requested_at AS timestamp,
          AS news
 FROM a
 """
-
-POLL_HEADLINE_STREAM_SQL = POLL_TO_ARCHIVE_SQL
-
-SUBSCRIBE_LATEST_SQL = """
-SELECT topic, kafka_partition, kafka_offset, kafka_ts, value FROM news_messages WHERE false
-"""

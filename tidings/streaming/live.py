@@ -1,47 +1,33 @@
 """Live sentiment counts: the table behind a dashboard.
 
 A streaming ``groupBy(prediction).count()`` keeps one state row per class;
-in complete mode every micro-batch emits the whole (tiny) table, which is
-named through the corpus' label indexing and replaces the published table.
+in complete mode every micro-batch emits the whole (tiny) result, which is
+published as the newest totals.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidings.operators.features import label_index
 from tidings.operators.predictions import with_names
-from tidings.session import run_folder
+from tidings.session import checkpointed, run_folder
 from tidings.sources.tables import read_table, stream_table
-from tidings.streaming.sinks import FolderTable, run_available
+from tidings.streaming.sinks import latest_totals, publish_totals, run_available
 
-COUNTS_SCHEMA = "prediction double, sentiment string, count bigint"
 
-
-def live_counts(predictions: DataFrame, names: DataFrame, table, checkpoint: str,
-                interval: str = "5 seconds", catch_up: bool = False) -> StreamingQuery:
-    """Publishes (prediction, sentiment, count) after every micro-batch; ``catch_up`` stops when idle."""
-    counts = predictions.groupBy("prediction").agg(F.count(F.lit(1)).alias("count"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        named = with_names(batch, names, "prediction", "sentiment").select("prediction", "sentiment", "count")
-        table.replace(named, batch_id)
-
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**({"availableNow": True} if catch_up else {"processingTime": interval})).start())
+def live_counts(predictions: DataFrame) -> DataFrame:
+    """Running number of streamed predictions per class."""
+    return predictions.groupBy("prediction").agg(F.count(F.lit(1)).alias("count"))
 
 
 def live_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running class counts over the streamed predictions, read from the published table."""
+    """Running class counts over the streamed predictions, read from the published totals and named as in the corpus."""
     run = run_folder(spark, "live_sentiment_counts")
-    names = label_index(read_table(spark, folder, "labelled_news"))
-    table = FolderTable(f"{run}/counts")
-    run_available(live_counts(stream_table(spark, folder, "reviewed_predictions"), names, table,
-                              f"{run}/checkpoint", catch_up=True))
-    return table.latest(spark, COUNTS_SCHEMA)
+    names = checkpointed(label_index(read_table(spark, folder, "labelled_news")))
+    run_available(publish_totals(live_counts(stream_table(spark, folder, "reviewed_predictions")), f"{run}/counts", f"{run}/checkpoint"))
+    return with_names(latest_totals(spark, f"{run}/counts"), names, "prediction", "sentiment").select("prediction", "sentiment", "count")
 
 
 LIVE_SENTIMENT_COUNTS_SQL = """

@@ -1,71 +1,42 @@
-"""Micro-batch table sinks and query runners.
-
-``foreachBatch`` hands every micro-batch to a writer together with its batch
-id.  ``FolderTable`` writes each batch to a new folder and then commits it in a
-list of batches, by the id of its query and its number.  Readers open committed
-folders only, so a batch that was half written or is replayed counts once, and
-a new query on the same table adds its own batches.
-``JdbcTable`` appends to a relational table through Spark's JDBC writer
-(batched inserts, one transaction per partition); a replayed batch can insert
-twice there, so its rows carry their broker position for de-duplication.
+"""Where streams end: Parquet folders, relational tables and small published tables.
+
+Spark's file sink lists the files of each committed micro-batch beside them, so
+a batch that was half written or is run again counts once.  ``JdbcTable``
+appends to a relational table through Spark's JDBC writer (batched inserts, one
+transaction per partition); a replayed batch can insert twice there, so its
+rows carry their broker position for de-duplication.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidings.session import path_exists
-
-
-COMMITS = "query string, batch_id bigint, data string"
-
-
-@dataclass
-class FolderTable:
-    """A Parquet table in a folder, one data folder per committed micro-batch."""
+AVAILABLE_NOW = {"availableNow": True}
 
-    path: str
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch, unless this query committed it before."""
-        spark = batch.sparkSession
-        # Set by Spark while a micro-batch runs; it lasts as long as the query's checkpoint.
-        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-        if not self._commits(spark).where((F.col("query") == query) & (F.col("batch_id") == batch_id)).isEmpty():
-            return
-        data = uuid.uuid4().hex
-        batch.write.parquet(f"{self.path}/data/{data}")
-        spark.createDataFrame([(query, batch_id, data)], COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+def append_files(rows: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Appends a stream to a Parquet folder, each micro-batch once; by default what is available now, then stops."""
+    return (rows.writeStream.format("parquet").outputMode("append").option("path", target).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
-    def replace(self, batch: DataFrame, batch_id: int) -> None:
-        """Publishes a complete result as snapshot ``batch_id``; readers take the latest."""
-        self.write_batch(batch, batch_id)
 
-    def _commits(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, f"{self.path}/commits"):
-            return spark.createDataFrame([], COMMITS)
-        return spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
+def publish_totals(totals: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publishes the whole small result of a streaming aggregate after each micro-batch; see :func:`latest_totals`."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(target)
 
-    def _open(self, spark: SparkSession, schema: str, commits: DataFrame) -> DataFrame:
-        folders = [f"{self.path}/data/{r['data']}" for r in commits.groupBy("query", "batch_id").agg(F.min("data").alias("data")).collect()]
-        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return (totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Every committed batch."""
-        return self._open(spark, schema, self._commits(spark))
 
-    def batch(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
-        """The committed batches of one number."""
-        return self._open(spark, schema, self._commits(spark).where(F.col("batch_id") == batch_id))
-
-    def latest(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The newest snapshot written by :meth:`replace`; older ones are not opened."""
-        return self._open(spark, schema, self._commits(spark).orderBy(F.desc("batch_id")).limit(1))
+def latest_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The result published last; one that was published twice after a stop counts once."""
+    published = spark.read.parquet(target)
+    return published.where(F.col("batch_id") == published.agg(F.max("batch_id")).first()[0]).drop("batch_id").distinct()
 
 
 @dataclass
@@ -77,28 +48,17 @@ class JdbcTable:
     properties: dict[str, str] = field(default_factory=dict)
     batch_size: int = 1000
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        props = {"batchsize": str(self.batch_size), **self.properties}
-        batch.write.jdbc(self.url, self.table, mode="append", properties=props)
+    def append(self, rows: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Appends every micro-batch of a stream."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.jdbc(self.url, self.table, mode="append", properties={"batchsize": str(self.batch_size), **self.properties})
 
-    def replace(self, batch: DataFrame, batch_id: int) -> None:
-        props = {"truncate": "true", **self.properties}
-        batch.write.jdbc(self.url, self.table, mode="overwrite", properties=props)
+        return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
 
 
-def run_until_idle(query: StreamingQuery) -> None:
-    """Lets a running query consume everything available, then stops it."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
 def run_available(query: StreamingQuery) -> None:
     """Waits for an ``availableNow`` query to finish and surfaces its error."""
     query.awaitTermination()

@@ -1,11 +1,9 @@
-"""Topic-to-table streams: store titles, or score them and store their sentiment.
-
-Records are de-duplicated by broker position (state kept in the checkpoint),
-then every micro-batch is split into good records, whose title is a JSON
-string, and bad ones, which go to a quarantine table with their reason.
-Both tables are written by ``foreachBatch``; the default ``FolderTable``
-skips a replayed batch that is already committed, so each good record lands
-exactly once.
+"""Titles of a topic as streams: plain, scored, and the records that hold none.
+
+Records count once by their broker position.  Good records, whose title is a
+JSON string, and bad ones with their reason are two streams with a checkpoint
+each; where they end is up to the caller: a Parquet folder (``append_files``)
+or a relational table (``JdbcTable.append``).
 """
 
 from __future__ import annotations
@@ -13,113 +11,66 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidings.functions.json import utf8_text
-from tidings.operators.messages import classified_messages, dedup_messages
+from tidings.operators.messages import classified_messages, dedup_messages, good_titles
 from tidings.plans.model import saved_model, score
 from tidings.session import run_folder
 from tidings.sources.tables import stream_table
-from tidings.streaming.sinks import FolderTable, run_available
+from tidings.streaming.sinks import append_files, run_available
 
-BATCH_INTERVAL = "5 seconds"
+BATCH_INTERVAL = {"processingTime": "5 seconds"}
 
 TITLES_SCHEMA = "kafka_partition int, kafka_offset bigint, processed_text string"
+ARTICLE = ("title", "source_name", "url", "published_at")
 SCORED_SCHEMA = ("kafka_partition int, kafka_offset bigint, title string, source_name string, url string, "
                  "published_at string, prediction double, sentiment string")
 
 
-def _split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows with article fields, quarantined rows with reason and text)."""
-    classified = classified_messages(batch)
-    good = classified.where(F.col("reason").isNull())
-    bad = classified.where(F.col("reason").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", "reason", utf8_text(F.col("value")).alias("value_text"))
-    return good, bad
-
-
-def _trigger(interval: str, catch_up: bool) -> dict:
-    return {"availableNow": True} if catch_up else {"processingTime": interval}
-
-
-def titles_to_table(records: DataFrame, table, quarantine, checkpoint: str, topic: str = "raw_news",
-                    interval: str = BATCH_INTERVAL, catch_up: bool = False) -> StreamingQuery:
-    """Every ``interval``, appends the whole title of each new good record to ``table``.
-
-    ``catch_up`` consumes what is available now and stops instead.
-    """
-    rows = dedup_messages(records.where(F.col("topic") == topic))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good, bad = _split_batch(batch)
-        table.write_batch(good.select("kafka_partition", "kafka_offset", F.col("title").alias("processed_text")),
-                          batch_id)
-        quarantine.write_batch(bad, batch_id)
-        batch.unpersist()
-
-    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(interval, catch_up)).start())
-
-
-def score_titles(model: PipelineModel, good: DataFrame) -> DataFrame:
-    """Prediction and sentiment of each distinct title among ``good`` records."""
-    titles = good.select(F.col("title").alias("news")).distinct()
-    return score(model, titles).select(F.col("news").alias("title"), "prediction", "sentiment")
-
-
-def attach_scores(good: DataFrame, scored: DataFrame) -> DataFrame:
-    """Good records with the scores of their titles."""
-    return good.join(scored, "title").select(
-        "kafka_partition", "kafka_offset", "title", "source_name", "url", "published_at", "prediction", "sentiment")
+def processed_titles(records: DataFrame, topic: str = "raw_news") -> DataFrame:
+    """Position and whole title of each good record."""
+    good = good_titles(dedup_messages(records.where(F.col("topic") == topic)))
+    return good.select("kafka_partition", "kafka_offset", F.col("title").alias("processed_text"))
 
 
-def score_batch(model: PipelineModel, good: DataFrame) -> DataFrame:
-    """Scores the good records of one batch, each distinct title once."""
-    return attach_scores(good, score_titles(model, good))
+def bad_records(records: DataFrame, topic: str = "raw_news") -> DataFrame:
+    """Records without a usable title, with the reason and the value as text."""
+    bad = classified_messages(dedup_messages(records.where(F.col("topic") == topic))).where(F.col("reason").isNotNull())
+    return bad.select("topic", "kafka_partition", "kafka_offset", "reason", utf8_text(F.col("value")).alias("value_text"))
 
 
-def scored_titles_to_table(records: DataFrame, model: PipelineModel, table, quarantine, checkpoint: str,
-                           topic: str = "raw_news", interval: str = BATCH_INTERVAL,
-                           catch_up: bool = False) -> StreamingQuery:
-    """Every ``interval``, scores new good records and appends title, metadata and sentiment."""
-    rows = dedup_messages(records.where(F.col("topic") == topic))
+def with_sentiment(articles: DataFrame, model: PipelineModel) -> DataFrame:
+    """Adds ``prediction`` and ``sentiment`` of each ``title``, none of them null; works on batches and streams."""
+    if articles.isStreaming:
+        # The forward pass is heavy and its input small, so it is dealt to every core.
+        articles = articles.repartition(articles.sparkSession.sparkContext.defaultParallelism)
+    scored = score(model, articles.withColumn("news", F.col("title")))
+    return scored.select(*articles.columns, "prediction", "sentiment")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good, bad = _split_batch(batch)
-        # Cached so the forward pass runs once per distinct title, not per record
-        # after the join; released with the micro-batch.
-        scored = score_titles(model, good).persist()
-        table.write_batch(attach_scores(good, scored), batch_id)
-        quarantine.write_batch(bad, batch_id)
-        scored.unpersist()
-        batch.unpersist()
 
-    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(interval, catch_up)).start())
+def scored_titles(records: DataFrame, model: PipelineModel, topic: str = "raw_news") -> DataFrame:
+    """Each good record's position and article fields with its sentiment."""
+    good = good_titles(dedup_messages(records.where(F.col("topic") == topic)))
+    return with_sentiment(good.select("kafka_partition", "kafka_offset", *ARTICLE), model)
 
 
 def topic_titles_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams ``raw_news`` titles into a table in two runs on one checkpoint; reads the table."""
+    """Streams ``raw_news`` titles into a table in two runs on one checkpoint, and bad records into another; reads the titles."""
     run = run_folder(spark, "topic_titles_to_table")
-    table, quarantine = FolderTable(f"{run}/processed_text"), FolderTable(f"{run}/quarantine")
     for _ in range(2):
-        run_available(titles_to_table(stream_table(spark, folder, "news_messages"), table, quarantine,
-                                      f"{run}/checkpoint", catch_up=True))
-    return table.read(spark, TITLES_SCHEMA).select("kafka_partition", "kafka_offset", "processed_text")
+        records = stream_table(spark, folder, "news_messages")
+        run_available(append_files(processed_titles(records), f"{run}/titles", f"{run}/checkpoint_titles"))
+        run_available(append_files(bad_records(records), f"{run}/quarantine", f"{run}/checkpoint_quarantine"))
+    return spark.read.schema(TITLES_SCHEMA).parquet(f"{run}/titles")
 
 
 def score_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores streamed ``raw_news`` titles with the saved model into a table; reads the table."""
+    """Scores streamed ``raw_news`` titles with the saved model into a table in two runs on one checkpoint; reads the table."""
     model = saved_model(spark, folder)
     run = run_folder(spark, "score_topic_stream")
-    table, quarantine = FolderTable(f"{run}/scored"), FolderTable(f"{run}/quarantine")
     for _ in range(2):
-        run_available(scored_titles_to_table(stream_table(spark, folder, "news_messages"), model, table,
-                                             quarantine, f"{run}/checkpoint", catch_up=True))
-    return table.read(spark, SCORED_SCHEMA).select(
-        "kafka_partition", "kafka_offset", "title", "source_name", "url", "published_at", "prediction", "sentiment")
+        run_available(append_files(scored_titles(stream_table(spark, folder, "news_messages"), model), f"{run}/scored", f"{run}/checkpoint"))
+    return spark.read.schema(SCORED_SCHEMA).parquet(f"{run}/scored")
 
 
 TOPIC_TITLES_TO_TABLE_SQL = """
