@@ -91,22 +91,19 @@ def test_weights_are_tf_times_idf(spark, folder):
     assert vec.count() == plans.hashing_tf(spark, folder).count()
 
 
-SQL_CASES = [
-    ("hashing_tf", plans.hashing_tf, plans.HASHING_TF_SQL),
-    ("tf_idf", plans.tf_idf, plans.TF_IDF_SQL),
-    ("tf_idf_vectors", plans.tf_idf_vectors, plans.TF_IDF_VECTORS_SQL),
-    ("hash_collisions", plans.hash_collisions, plans.HASH_COLLISIONS_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_hashing_matches_sql(spark, folder, name, job, sql):
-    assert_same(job(spark, folder), duck(folder), sql)
-
-
-def test_sql_buckets_match_stage(spark):
-    words = ["", "a", "abcd", "abcde", "café", "日本語", "x" * 37, "profit,", "5.2%"]
-    hasher = ops.hasher()
-    con = duck(data_dir("sf0.001"))
-    rows = con.execute(plans.bucket_sql("SELECT unnest(?) AS token"), [words]).fetchall()
-    assert {t: b for t, b in rows} == {w: hasher.indexOf(w) for w in words}
+def test_vocabulary_gap_against_loops(spark):
+    """Eight buckets, so new words often share one with a known word."""
+    corpus = spark.createDataFrame([("up  5%",), ("Profit",), ("profit",)], "news string")
+    rows = [(1, "PROFIT rose"), (1, "PROFIT rose"), (1, "rose rose fell,"), (1, ""), (2, "   "), (3, "up 5%"), (3, None), (4, "new words only é")]
+    got = {r["day"]: tuple(r)[1:] for r in ops.vocabulary_gap(spark.createDataFrame(rows, "day int, news string"), corpus, 8).collect()}
+    hasher = ops.hasher(num_features=8)
+    known = {"up", "", "5%", "profit"}
+    buckets = {hasher.indexOf(t) for t in known}
+    want = {}
+    for day in {day for day, _ in rows}:
+        texts = {news for d, news in rows if d == day and news is not None}
+        tokens = [t for news in texts if news != "   " for t in news.lower().split(" ")]
+        unseen = [t for t in tokens if t not in known]
+        misread = [t for t in unseen if hasher.indexOf(t) in buckets]
+        want[day] = len(texts), len(tokens), len(unseen), len(misread), len(unseen) / len(tokens) if tokens else None
+    assert got == want and sum(w[3] for w in want.values()) > 0

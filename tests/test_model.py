@@ -65,7 +65,7 @@ def test_round_trip(spark, folder):
     assert rows
     assert all(r["prediction_before"] == r["prediction_after"] == r["refit_prediction"] for r in rows)
     pipeline = M.sentiment_pipeline(3)
-    loaded = Pipeline.load(M.model_paths(spark, folder)["pipeline"])
+    loaded = Pipeline.load(f"{M.model_store(spark, folder).folder}/pipeline")
     assert [type(s).__name__ for s in loaded.getStages()] == [type(s).__name__ for s in pipeline.getStages()]
     for a, b in zip(loaded.getStages(), pipeline.getStages()):
         assert {p.name: v for p, v in a.extractParamMap().items()} == \

@@ -11,13 +11,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tidings.plans import archive, corpus, evaluation, features, feeds, messages, model
+from tidings.plans import archive, corpus, evaluation, features, feeds, messages, model, model_choice
 from tidings.session import build_session
-from tidings.streaming import ingest, live, titles
+from tidings.streaming import ingest, live, polling, recent, titles
 
-MODULES = (corpus, features, evaluation, archive, feeds, messages, model, ingest, titles, live)
+MODULES = (corpus, features, evaluation, archive, feeds, messages, model, model_choice, ingest, polling, recent, titles, live)
 HELPERS = {"corpus", "reviewed", "headlines", "responses", "messages", "archive_rows", "saved_model",
-           "train_and_save", "tag_source_files", "complete_rows", "split_corpus", "model_paths"}
+           "train_and_save", "tag_source_files", "complete_rows", "split_corpus", "model_store", "deliver_latest"}
 
 
 def jobs() -> dict:

@@ -95,6 +95,30 @@ def bucket_collisions(corpus: DataFrame, text: str = "news", num_features: int =
             .where(F.col("tokens") >= 2))
 
 
+def vocabulary_gap(headlines: DataFrame, corpus: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Per ``day``, how many tokens of its distinct ``news`` the texts of ``corpus`` don't have, and how many of these share a known token's bucket.
+
+    Headlines shrink to (day, token) counts before anything is joined, and
+    each distinct token is hashed once.  Repeated rows of either side change nothing.
+    """
+    def tokens(texts: DataFrame) -> DataFrame:
+        return tokenizer("news", "words").transform(texts.where(F.col("news").isNotNull()))
+
+    known = tokens(corpus.select("news")).select(F.explode("words").alias("token")).distinct().withColumn("known", F.lit(True))
+    uses = (tokens(headlines.select("day", "news").distinct()).select("day", F.posexplode_outer("words").alias("pos", "token"))
+            .groupBy("day", "token").agg(F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("headlines"), F.count("token").alias("uses")))
+    new = uses.where(F.col("token").isNotNull()).select("token").distinct().join(known, "token", "full")
+    hashed = hasher("one", "h", num_features).transform(new.withColumn("one", F.array("token")))
+    buckets = hashed.select("token", "known", sparse_entries("h")[0]["index"].alias("bucket"))
+    taken = buckets.where("known").select("bucket").distinct().withColumn("taken", F.lit(True))  # at most num_features rows
+    unseen = buckets.where("known IS NULL").join(F.broadcast(taken), "bucket", "left").select("token", F.lit(True).alias("unseen"), "taken")
+    return (uses.join(unseen, "token", "left").groupBy("day")
+            .agg(F.sum("headlines").alias("headlines"), F.sum("uses").alias("tokens"),
+                 F.sum(F.when(F.col("unseen"), F.col("uses")).otherwise(0)).alias("unseen"),
+                 F.sum(F.when(F.col("taken"), F.col("uses")).otherwise(0)).alias("misread"))
+            .withColumn("unseen_share", F.try_divide("unseen", "tokens")))
+
+
 def label_index(corpus: DataFrame, label: str = "label") -> DataFrame:
     """Labels with their counts and class index: count descending, ties by label ascending.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import archive as ops
+from tidings.operators.features import vocabulary_gap
 from tidings.plans.corpus import _STOP_LIST_SQL, _WORD_TOKENS_SQL
 from tidings.plans.messages import DECODE_ARTICLES_SQL
+from tidings.plans.model import complete_rows
 from tidings.session import run_folder
 from tidings.sources.tables import HEADLINE_ARCHIVE, read_table
 
@@ -18,6 +20,12 @@ def headlines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "headline_archive")
 
 
+def archive_vocabulary_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, how much of the headlines' wording the model's corpus lacks, and how much of that it takes for other words."""
+    polled = headlines(spark, folder).where("news IS NOT NULL").select(ops.utc_day().alias("day"), "news")
+    return vocabulary_gap(polled, complete_rows(read_table(spark, folder, "labelled_news")))
+
+
 def latest_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """The five most recently polled archive rows."""
     return ops.latest_headlines(headlines(spark, folder))

@@ -47,92 +47,3 @@ def tf_idf_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Buckets shared by several distinct tokens."""
     return ops.bucket_collisions(_corpus(spark, folder))
-
-
-
-# MurmurHash3 x86_32 (seed 42) of a token's UTF-8 bytes, stated in DuckDB SQL:
-# 4-byte little-endian blocks, zero-padded tail mixed without the block step,
-# length folded in, final avalanche, then the non-negative remainder.
-_M32 = "4294967295::UBIGINT"
-_C1, _C2 = "3432918353::UBIGINT", "461845907::UBIGINT"
-_ADD, _F1, _F2 = "3864292196::UBIGINT", "2246822507::UBIGINT", "3266489909::UBIGINT"
-
-
-def _rotl(x: str, r: int) -> str:
-    return f"((({x}) << {r}) | (({x}) >> {32 - r})) & {_M32}"
-
-
-def _mix_k(k: str) -> str:
-    return f"(({_rotl(f'(({k}) * {_C1}) & {_M32}', 15)}) * {_C2}) & {_M32}"
-
-
-def _byte(i: str) -> str:
-    return f"CAST(('0x' || substr(hx, 2 * ({i}) + 1, 2)) AS UBIGINT)"
-
-
-_TOKENS_SQL = """CASE WHEN news <> '' AND regexp_full_match(news, '[ \\t\\n\\r\\f\\x0B]+') THEN []
-                  ELSE string_split_regex(regexp_replace(lower(news), '[ \\t\\n\\r\\f\\x0B]+$', ''),
-                                          '[ \\t\\n\\r\\f\\x0B]') END"""
-
-
-def bucket_sql(tokens_query: str, num_features: int = 4000) -> str:
-    """DuckDB statement adding ``bucket`` to the distinct ``token`` column of ``tokens_query``."""
-    block = " | ".join(f"({_byte(f'4 * j + {b}')} << {8 * b})" for b in range(4))
-    tail = " + ".join(f"CASE WHEN n % 4 > {b} THEN {_byte(f'4 * (n // 4) + {b}')} << {8 * b} ELSE 0 END"
-                      for b in range(3))
-    step = f"((({_rotl(f'xor(h, {_mix_k('k')})', 13)}) * 5 + {_ADD}) & {_M32})"
-    return f"""
-WITH u AS (SELECT DISTINCT token FROM ({tokens_query})),
-x AS (SELECT token, hex(encode(token)) AS hx, octet_length(encode(token)) AS n FROM u),
-b AS (SELECT token, n, list_reduce(list_prepend(42::UBIGINT,
-                                   list_transform(range(n // 4), lambda j: ({block})::UBIGINT)),
-                                   lambda h, k: {step}) AS h1,
-             ({tail})::UBIGINT AS tk FROM x),
-f AS (SELECT token, xor(CASE WHEN n % 4 > 0 THEN xor(h1, {_mix_k('tk')}) ELSE h1 END, n::UBIGINT) AS h3 FROM b),
-g AS (SELECT token, (xor(h3, h3 >> 16) * {_F1}) & {_M32} AS h5 FROM f),
-h AS (SELECT token, (xor(h5, h5 >> 13) * {_F2}) & {_M32} AS h7 FROM g),
-s AS (SELECT token, CAST(xor(h7, h7 >> 16) AS BIGINT) AS h8 FROM h)
-SELECT token, CAST((((h8 - CASE WHEN h8 >= 2147483648 THEN 4294967296 ELSE 0 END) % {num_features})
-                    + {num_features}) % {num_features} AS INTEGER) AS bucket
-FROM s
-"""
-
-
-_TEXT_TOKENS_SQL = f"""
-SELECT news, unnest({_TOKENS_SQL}) AS token
-FROM (SELECT DISTINCT news FROM labelled_news WHERE news IS NOT NULL)
-"""
-
-HASHING_TF_SQL = f"""
-WITH tb AS ({bucket_sql(_TEXT_TOKENS_SQL)}), occ AS ({_TEXT_TOKENS_SQL})
-SELECT occ.news, tb.bucket, count(*) AS tf FROM occ JOIN tb ON tb.token = occ.token GROUP BY occ.news, tb.bucket
-"""
-
-_DOC_TOKENS_SQL = f"""
-SELECT doc, unnest({_TOKENS_SQL}) AS token
-FROM (SELECT row_number() OVER () AS doc, news FROM labelled_news WHERE label IS NOT NULL AND news IS NOT NULL)
-"""
-
-TF_IDF_SQL = f"""
-WITH tb AS ({bucket_sql(_DOC_TOKENS_SQL)}), occ AS ({_DOC_TOKENS_SQL}),
-dfq AS (SELECT tb.bucket, count(DISTINCT occ.doc) AS doc_freq FROM occ JOIN tb ON tb.token = occ.token
-        GROUP BY tb.bucket),
-nd AS (SELECT count(*) AS n FROM labelled_news WHERE label IS NOT NULL AND news IS NOT NULL)
-SELECT CAST(g.range AS INTEGER) AS bucket, coalesce(dfq.doc_freq, 0) AS doc_freq,
-       ln((nd.n + 1.0) / (coalesce(dfq.doc_freq, 0) + 1.0)) AS idf
-FROM range(4000) g CROSS JOIN nd LEFT JOIN dfq ON dfq.bucket = g.range
-"""
-
-TF_IDF_VECTORS_SQL = f"""
-WITH tf AS ({HASHING_TF_SQL}), idf AS ({TF_IDF_SQL})
-SELECT tf.news, tf.bucket, tf.tf, tf.tf * idf.idf AS weight FROM tf JOIN idf ON idf.bucket = tf.bucket
-"""
-
-_ALL_TOKENS_SQL = f"SELECT unnest({_TOKENS_SQL}) AS token FROM labelled_news WHERE news IS NOT NULL"
-
-HASH_COLLISIONS_SQL = f"""
-WITH tb AS ({bucket_sql(_ALL_TOKENS_SQL)}),
-occ AS (SELECT token, count(*) AS occurrences FROM ({_ALL_TOKENS_SQL}) GROUP BY token)
-SELECT tb.bucket, count(*) AS tokens, sum(occ.occurrences) AS occurrences, min(tb.token) AS first_token
-FROM tb JOIN occ ON occ.token = tb.token GROUP BY tb.bucket HAVING count(*) >= 2
-"""

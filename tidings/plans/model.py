@@ -34,7 +34,8 @@ from tidings.operators.archive import utc_day, with_file_path
 from tidings.operators.predictions import with_share
 from tidings.operators.features import NUM_FEATURES, hasher, tokenizer
 from tidings.operators.split import share_split
-from tidings.session import checkpointed, local_path, path_exists, run_folder, work_folder
+from tidings.plans.model_store import ModelStore
+from tidings.session import checkpointed, local_path, run_folder, work_folder
 from tidings.sources.tables import HEADLINE_ARCHIVE, read_table, table_path
 
 
@@ -137,11 +138,9 @@ def model_key(folder: str, settings: ModelSettings) -> str:
     return hashlib.sha1(raw.encode()).hexdigest()[:16]
 
 
-def model_paths(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> dict[str, str]:
-    """Where the pipeline, the fitted model and the training report of ``folder`` live."""
-    base = work_folder(spark, "models", model_key(folder, settings))
-    return {"pipeline": f"{base}/pipeline", "model": f"{base}/model", "report": f"{base}/report",
-            "done": f"{base}/_trained"}
+def model_store(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS, kind: str = "trained") -> ModelStore:
+    """The published models of one kind that are learned from ``folder`` with ``settings``."""
+    return ModelStore(spark, work_folder(spark, "models", model_key(folder, settings), kind))
 
 
 def save(pipeline: Pipeline, model: PipelineModel, paths: dict[str, str]) -> None:
@@ -151,32 +150,32 @@ def save(pipeline: Pipeline, model: PipelineModel, paths: dict[str, str]) -> Non
 
 
 def train_and_save(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Trains on the train split, saves pipeline and model, writes the hold-out accuracy.
+    """Trains on the train split, stores pipeline, model and hold-out accuracy, and then puts them into use.
 
     Returns the scored test rows: news, label, indexed_label, prediction, sentiment.
     """
-    paths = model_paths(spark, folder, settings)
+    store = model_store(spark, folder, settings)
+    place = store.new_folder()
     train, test = split_corpus(read_table(spark, folder, "labelled_news"), settings)
     pipeline, model = fit(train, settings)
-    save(pipeline, model, paths)
+    save(pipeline, model, {"pipeline": f"{place}/pipeline", "model": f"{place}/model"})
     scored = score(model, test)
-    report = ev.accuracy(scored, "indexed_label", "prediction")
-    report.write.mode("overwrite").parquet(paths["report"])
-    spark.createDataFrame([(1,)], "trained int").write.mode("overwrite").parquet(paths["done"])
+    ev.accuracy(scored, "indexed_label", "prediction").write.parquet(f"{place}/report")
+    store.release(place)
     return scored.select("news", "label", "indexed_label", "prediction", "sentiment")
 
 
 def saved_model(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
-    """The saved fitted model of ``folder``, trained and saved first when absent.
+    """The fitted model in use for ``folder``, trained and saved first when absent.
 
     Jobs submitted from several threads of one application share one
-    training run instead of racing to write the same model folder.
+    training run instead of each starting their own.
     """
-    paths = model_paths(spark, folder, settings)
+    store = model_store(spark, folder, settings)
     with _TRAINING_LOCK:
-        if not path_exists(spark, paths["done"]):
+        if store.version is None:
             train_and_save(spark, folder, settings)
-    return PipelineModel.load(paths["model"])
+    return store.load()
 
 
 def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
