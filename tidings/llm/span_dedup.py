@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -74,6 +74,24 @@ def span_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
     return ((sums[last] - sums[first]) * inverse[first]).view(np.int64)
 
 
+def first_places(spans_: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct run has its smallest place, and where runs lie that have a smaller one."""
+    order = np.lexsort((places, spans_))
+    head = np.append(True, spans_[order][1:] != spans_[order][:-1])[:len(order)]
+    smallest = places[order][head][np.cumsum(head) - 1]
+    return order[head], order[places[order] != smallest]
+
+
+def joined(first: np.ndarray, last: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest ranges of parts that cover the given ones; none crosses into another text."""
+    depth = np.bincount(first, minlength=len(text_of) + 1) - np.bincount(last, minlength=len(text_of) + 1)
+    covered = np.cumsum(depth)[:-1] > 0
+    same = np.append(False, covered[:-1] & (text_of[1:] == text_of[:-1]))
+    starts = np.flatnonzero(covered & ~same)
+    ends = np.flatnonzero(covered & ~np.append((same & covered)[1:], False)) + 1
+    return starts, ends
+
+
 def _hash_spans(min_words: int, min_parts: int):
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text"):
@@ -84,19 +102,33 @@ def _hash_spans(min_words: int, min_parts: int):
             text_of = np.repeat(np.arange(len(cut)), sizes)
             begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
             first, last = spans(words, text_of, min_words, min_parts)
-            row = text_of[first]
-            yield pd.DataFrame({"span": span_hashes(hashes, first, last), "doc": frame["doc"].to_numpy()[row],
-                                "version": frame["version"].to_numpy()[row], "first": first - begin[first], "last": last - begin[first]})
+            if not len(first):
+                continue
+            found = span_hashes(hashes, first, last)
+            doc, version = frame["doc"].to_numpy(), frame["version"].to_numpy()
+            rank = pd.MultiIndex.from_arrays([doc, version]).factorize(sort=True)[0]
+            kept, repeats = first_places(found, (rank[text_of[first]] << 32) + first - begin[first])
+            for keys, (start, end), known in ((found[kept], (first[kept], last[kept]), False), (None, joined(first[repeats], last[repeats], text_of), True)):
+                row = text_of[start]
+                yield pd.DataFrame({"span": version[row] if known else keys, "doc": doc[row], "version": version[row],
+                                    "first": start - begin[start], "last": end - begin[start], "known": known})
     return hashed
 
 
 def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> DataFrame:
-    """``(doc, version, ranges)``: ranges of parts that occurred before, in a smaller id or earlier in the text."""
+    """``(doc, version, ranges)``: ranges of parts that occurred before, in a smaller id or earlier in the text.
+
+    A task compares the runs of some thousand texts itself: of equal ones only
+    the first goes on to the comparison with all others, so a passage that a
+    third of the texts share is no larger a group than there are such batches.
+    The others are repeats already and only pass through.  All runs are hashed
+    and shuffled once.
+    """
     found = (documents.where("length(text) > 0")
-             .mapInPandas(_hash_spans(min_words, min_parts), "span long, doc long, version long, first int, last int"))
+             .mapInPandas(_hash_spans(min_words, min_parts), "span long, doc long, version long, first int, last int, known boolean"))
     place = F.struct("doc", "version", "first")
-    origins = found.groupBy("span").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").select("span", "origin")
-    return (found.join(origins, "span").where(place != F.col("origin"))
+    origin = F.min(F.when(~F.col("known"), place)).over(Window.partitionBy("span"))
+    return (found.withColumn("origin", origin).where(F.col("known") | (place != F.col("origin")))
             .groupBy("doc", "version").agg(F.collect_list(F.array("first", "last")).alias("ranges")))
 
 
