@@ -17,7 +17,8 @@ def _cut_by_loops(rows: list[tuple[int, str]]) -> set[tuple[int, str]]:
     for doc, text in sorted({row for row in rows if row[1]}):
         parts = span_dedup.text_parts(text)
         words = [part.lower().split() for part in parts]
-        first, last = span_dedup.spans(np.array([len(w) for w in words]), np.zeros(len(parts), dtype=int), 8, 2)
+        closing = np.array([span_dedup.closes(part) for part in parts])
+        first, last, _ = span_dedup.spans(np.array([len(w) for w in words]), closing, np.zeros(len(parts), dtype=int), 8, 2)
         runs = [(a, b, tuple(word for part in words[a:b] for word in part)) for a, b in zip(first.tolist(), last.tolist())]
         texts.append((doc, parts, runs))
         for a, _, run in runs:

@@ -46,14 +46,15 @@ def with_text(documents: DataFrame, frame: DataFrame, text: Column) -> DataFrame
     return changed.select(*[f"`{name}`" for name in documents.columns])
 
 
-def with_places(documents: DataFrame, found: Callable[[DataFrame], DataFrame], places: str) -> tuple[DataFrame, str]:
+def with_places(documents: DataFrame, found: Callable[[DataFrame], DataFrame], places: str,
+                text_version: Column | None = None) -> tuple[DataFrame, str]:
     """``documents`` with what ``found`` returns for ``(doc, version, text)``, and that column's name.
 
     ``doc`` is the id, or ``NO_ID`` without one; the version, a hash of the
-    text, tells rows of one id with different texts apart.
+    text unless ``text_version`` is given, tells rows of one id with different texts apart.
     """
     doc, version, name = (free_name(documents, wish) for wish in ("place_doc", "place_version", places))
-    keyed = documents.withColumns({doc: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), version: F.xxhash64("text")})
+    keyed = documents.withColumns({doc: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), version: F.xxhash64("text") if text_version is None else text_version})
     result = found(keyed.select(F.col(doc).alias("doc"), F.col(version).alias("version"), "text"))
     return keyed.join(result.toDF(doc, version, name), [doc, version], "left"), name
 

@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents, by sliding spans of text parts.
 
 Texts are cut at sentence ends and after words picked by their content, so a
-passage is cut alike wherever it lies.  Every run of consecutive parts that is
-just long enough is hashed, forwards from each part and backwards from each, so
-the runs inside a passage cover it.  Hashes are joined over the whole corpus;
-parts covered by a run that occurred before are removed.
+passage is cut alike wherever it lies.  From every part on, the shortest run of
+consecutive parts that is long enough is hashed, and also the shortest one back
+from every sentence end, so the runs inside a passage cover its sentences.
+Hashes are compared over the whole corpus; parts covered by a run that occurred
+before are removed.
 """
 
 from __future__ import annotations
@@ -47,12 +48,19 @@ def text_parts(text: str) -> list[str]:
     return [*parts, text[start:]] if start < len(text) else parts
 
 
-def spans(words: np.ndarray, text_of: np.ndarray, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> tuple[np.ndarray, np.ndarray]:
-    """First and last (exclusive) parts of the runs of several texts, given one after the other.
+def closes(part: str) -> bool:
+    """Whether a sentence or line ends with this part."""
+    return part[-1:] == "\n" or part.rstrip()[-1:] in (".", "!", "?")
 
-    ``words`` counts each part's words and ``text_of`` numbers its text.  A run
-    is the shortest from a part on, or back from one, with enough words and
-    parts; it stays within one text.
+
+def spans(words: np.ndarray, closing: np.ndarray, text_of: np.ndarray, min_words: int = MIN_WORDS,
+          min_parts: int = MIN_PARTS) -> tuple[np.ndarray, np.ndarray, int]:
+    """First and last (exclusive) parts of the runs of several texts, given one after the other, and how many run forwards.
+
+    ``words`` counts each part's words, ``closing`` tells which parts end a
+    sentence, and ``text_of`` numbers their text.  A run is the shortest with
+    enough words and parts, forwards from a part or, after all of these, back
+    from one that ends a sentence; it stays within one text.
     """
     here = np.arange(len(words))
     totals = np.concatenate([[0], np.cumsum(words)])
@@ -60,9 +68,9 @@ def spans(words: np.ndarray, text_of: np.ndarray, min_words: int = MIN_WORDS, mi
     starts = np.minimum(np.searchsorted(totals, totals[1:] - min_words, side="right") - 1, here + 1 - min_parts)
     forward = ends <= len(words)
     forward[forward] = text_of[ends[forward] - 1] == text_of[forward]
-    back = starts >= 0
+    back = closing & (starts >= 0)
     back[back] = (text_of[starts[back]] == text_of[back]) & (ends[starts[back]] != here[back] + 1)
-    return np.concatenate([here[forward], starts[back]]), np.concatenate([ends[forward], here[back] + 1])
+    return np.concatenate([here[forward], starts[back]]), np.concatenate([ends[forward], here[back] + 1]), int(forward.sum())
 
 
 def span_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -95,60 +103,75 @@ def joined(first: np.ndarray, last: np.ndarray, text_of: np.ndarray) -> tuple[np
 def _hash_spans(min_words: int, min_parts: int):
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text"):
-            cut = [[part.lower().split() for part in text_parts(text)] for text in frame["text"]]
+            split = [text_parts(text) for text in frame["text"]]
+            cut = [[part.lower().split() for part in parts] for parts in split]
             sizes = [len(parts) for parts in cut]
             words = np.array([len(part) for parts in cut for part in parts], dtype=np.int64)
             hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(part)) for parts in cut for part in parts], dtype=np.uint64)
             text_of = np.repeat(np.arange(len(cut)), sizes)
             begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-            first, last = spans(words, text_of, min_words, min_parts)
+            closing = np.array([closes(part) for parts in split for part in parts], dtype=bool)
+            first, last, forwards = spans(words, closing, text_of, min_words, min_parts)
             if not len(first):
                 continue
             found = span_hashes(hashes, first, last)
             doc, version = frame["doc"].to_numpy(), frame["version"].to_numpy()
             rank = pd.MultiIndex.from_arrays([doc, version]).factorize(sort=True)[0]
             kept, repeats = first_places(found, (rank[text_of[first]] << 32) + first - begin[first])
-            for keys, (start, end), known in ((found[kept], (first[kept], last[kept]), False), (None, joined(first[repeats], last[repeats], text_of), True)):
-                row = text_of[start]
-                yield pd.DataFrame({"span": version[row] if known else keys, "doc": doc[row], "version": version[row],
-                                    "first": start - begin[start], "last": end - begin[start], "known": known})
+            row, start = text_of[first[kept]], first[kept] - begin[first[kept]]
+            end = np.where(kept < forwards, 0, start + last[kept] - first[kept])
+            yield pd.DataFrame({"span": found[kept], "doc": doc[row], "version": version[row], "first": start, "last": end})
+            start, end = joined(first[repeats], last[repeats], text_of)
+            row = text_of[start]
+            yield pd.DataFrame({"span": doc[row], "doc": doc[row], "version": version[row], "first": -1 - start + begin[start], "last": end - begin[start]})
     return hashed
 
 
 def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> DataFrame:
     """``(doc, version, ranges)``: ranges of parts that occurred before, in a smaller id or earlier in the text.
 
-    A task compares the runs of some thousand texts itself: of equal ones only
-    the first goes on to the comparison with all others, so a passage that a
-    third of the texts share is no larger a group than there are such batches.
-    The others are repeats already and only pass through.  All runs are hashed
-    and shuffled once.
+    A range that ends at 0 is the run forwards from its start.  A task compares the
+    runs of some thousand texts itself: of equal ones only the first goes on to
+    the comparison with all others, so a passage that a third of the texts
+    share is no larger a group than there are such batches.  The others are
+    repeats already and only pass through, joined to ranges and with a negative start.  All runs are
+    hashed and shuffled once, and hold what can't be found again in the text.
     """
     found = (documents.where("length(text) > 0")
-             .mapInPandas(_hash_spans(min_words, min_parts), "span long, doc long, version long, first int, last int, known boolean"))
+             .mapInPandas(_hash_spans(min_words, min_parts), "span long, doc long, version long, first int, last int"))
     place = F.struct("doc", "version", "first")
-    origin = F.min(F.when(~F.col("known"), place)).over(Window.partitionBy("span"))
-    return (found.withColumn("origin", origin).where(F.col("known") | (place != F.col("origin")))
-            .groupBy("doc", "version").agg(F.collect_list(F.array("first", "last")).alias("ranges")))
-
-
-@F.pandas_udf(StructType().add("text", StringType()).add("removed_sentences", LongType()).add("removed_words", LongType()))
-def _without_spans(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, spans_of in zip(texts, ranges):
-        if spans_of is None:
-            rows.append((text, 0, 0))
-            continue
-        parts = text_parts(text)
-        gone = np.zeros(len(parts) + 1, dtype=np.int64)
-        for first, last in spans_of:
-            gone[first] += 1
-            gone[last] -= 1
-        gone = np.cumsum(gone)[:-1] > 0
-        words = sum(len(part.split()) for part, out in zip(parts, gone) if out)
-        sentence = np.cumsum([0, *(SENTENCE_END.search(part) is not None for part in parts[:-1])])
-        rows.append(("".join(part for part, out in zip(parts, gone) if not out), len(np.unique(sentence[gone])), words))
-    return pd.DataFrame(rows, columns=["text", "removed_sentences", "removed_words"])
+    origin = F.min(F.when(F.col("first") >= 0, place)).over(Window.partitionBy("span"))
+    return (found.withColumn("origin", origin).where((F.col("first") < 0) | (place != F.col("origin")))
+            .groupBy("doc", "version").agg(F.collect_list(F.array(F.greatest("first", -1 - F.col("first")), "last")).alias("ranges")))
+
+
+def _without_spans(min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS):
+    @F.pandas_udf(StructType().add("text", StringType()).add("removed_sentences", LongType()).add("removed_words", LongType()))
+    def without(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, spans_of in zip(texts, ranges):
+            if spans_of is None:
+                rows.append((text, 0, 0))
+                continue
+            parts = text_parts(text)
+            words = np.array([len(part.split()) for part in parts])
+            begins, ends, _ = spans(words, np.zeros(len(parts), dtype=bool), np.zeros(len(parts)), min_words, min_parts)
+            end_of = dict(zip(begins.tolist(), ends.tolist()))
+            depth = np.zeros(len(parts) + 1, dtype=np.int64)
+            for first, last in spans_of:
+                depth[first] += 1
+                depth[last or end_of[first]] -= 1
+            gone = np.cumsum(depth)[:-1] > 0
+            sentence = np.cumsum([0, *(SENTENCE_END.search(part) is not None for part in parts[:-1])])
+            rows.append(("".join(part for part, out in zip(parts, gone) if not out), len(np.unique(sentence[gone])), words[gone].sum()))
+        return pd.DataFrame(rows, columns=["text", "removed_sentences", "removed_words"])
+    return without
+
+
+def _with_ranges(documents: DataFrame, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> tuple[DataFrame, str]:
+    """``documents`` with their :func:`repeated_spans`; texts need telling apart only if an id repeats."""
+    unique = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return with_places(documents, lambda texts: repeated_spans(texts, min_words, min_parts), "ranges", F.lit(0).cast("long") if unique else None)
 
 
 def drop_repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS) -> DataFrame:
@@ -160,11 +183,11 @@ def drop_repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, min_pa
     Null, empty and shorter texts stay as they are.  Rows without an id come
     before all others; of repeated rows with one id and text all are cut alike.
     """
-    frame, ranges = with_places(documents, lambda texts: repeated_spans(texts, min_words, min_parts), "ranges")
-    return with_text(documents, frame, _without_spans("text", ranges)["text"])
+    frame, ranges = _with_ranges(documents, min_words, min_parts)
+    return with_text(documents, frame, _without_spans(min_words, min_parts)("text", ranges)["text"])
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document already has, and how much that removes."""
-    frame, ranges = with_places(table(spark, folder, "documents").select("doc_id", "text"), repeated_spans, "ranges")
-    return frame.select("doc_id", _without_spans("text", ranges).alias("cut")).select("doc_id", "cut.*")
+    frame, ranges = _with_ranges(table(spark, folder, "documents").select("doc_id", "text"))
+    return frame.select("doc_id", _without_spans()("text", ranges).alias("cut")).select("doc_id", "cut.*")
