@@ -118,6 +118,7 @@ def _hash_spans(min_words: int, min_parts: int):
             doc, version = frame["doc"].to_numpy(), frame["version"].to_numpy()
             rank = pd.MultiIndex.from_arrays([doc, version]).factorize(sort=True)[0]
             kept, repeats = first_places(found, (rank[text_of[first]] << 32) + first - begin[first])
+            kept.sort()  # rows of one text side by side compress better
             row, start = text_of[first[kept]], first[kept] - begin[first[kept]]
             end = np.where(kept < forwards, 0, start + last[kept] - first[kept])
             yield pd.DataFrame({"span": found[kept], "doc": doc[row], "version": version[row], "first": start, "last": end})
