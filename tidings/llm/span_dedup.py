@@ -53,6 +53,12 @@ def closes(part: str) -> bool:
     return part[-1:] == "\n" or part.rstrip()[-1:] in (".", "!", "?")
 
 
+def forward_ends(words: np.ndarray, min_words: int, min_parts: int) -> np.ndarray:
+    """Where the shortest run from each part on has enough words and parts; beyond the last part if none has."""
+    totals = np.concatenate([[0], np.cumsum(words)])
+    return np.maximum(np.searchsorted(totals, totals[:-1] + min_words), np.arange(len(words)) + min_parts)
+
+
 def spans(words: np.ndarray, closing: np.ndarray, text_of: np.ndarray, min_words: int = MIN_WORDS,
           min_parts: int = MIN_PARTS) -> tuple[np.ndarray, np.ndarray, int]:
     """First and last (exclusive) parts of the runs of several texts, given one after the other, and how many run forwards.
@@ -60,16 +66,20 @@ def spans(words: np.ndarray, closing: np.ndarray, text_of: np.ndarray, min_words
     ``words`` counts each part's words, ``closing`` tells which parts end a
     sentence, and ``text_of`` numbers their text.  A run is the shortest with
     enough words and parts, forwards from a part or, after all of these, back
-    from one that ends a sentence; it stays within one text.
+    from one that ends a sentence; it stays within one text.  A run that holds
+    the next part's whole run finds nothing more than that one, so it is left
+    out unless a sentence starts with it.
     """
     here = np.arange(len(words))
     totals = np.concatenate([[0], np.cumsum(words)])
-    ends = np.maximum(np.searchsorted(totals, totals[:-1] + min_words), here + min_parts)
+    ends = forward_ends(words, min_words, min_parts)
     starts = np.minimum(np.searchsorted(totals, totals[1:] - min_words, side="right") - 1, here + 1 - min_parts)
     forward = ends <= len(words)
     forward[forward] = text_of[ends[forward] - 1] == text_of[forward]
+    opening = np.append(True, closing[:-1] | (text_of[1:] != text_of[:-1]))[:len(words)]
+    forward &= opening | (ends != np.append(ends[1:], 0)[:len(words)])
     back = closing & (starts >= 0)
-    back[back] = (text_of[starts[back]] == text_of[back]) & (ends[starts[back]] != here[back] + 1)
+    back[back] = (text_of[starts[back]] == text_of[back]) & ~(forward[starts[back]] & (ends[starts[back]] == here[back] + 1))
     return np.concatenate([here[forward], starts[back]]), np.concatenate([ends[forward], here[back] + 1]), int(forward.sum())
 
 
@@ -156,12 +166,11 @@ def _without_spans(min_words: int = MIN_WORDS, min_parts: int = MIN_PARTS):
                 continue
             parts = text_parts(text)
             words = np.array([len(part.split()) for part in parts])
-            begins, ends, _ = spans(words, np.zeros(len(parts), dtype=bool), np.zeros(len(parts)), min_words, min_parts)
-            end_of = dict(zip(begins.tolist(), ends.tolist()))
+            ends = forward_ends(words, min_words, min_parts)
             depth = np.zeros(len(parts) + 1, dtype=np.int64)
             for first, last in spans_of:
                 depth[first] += 1
-                depth[last or end_of[first]] -= 1
+                depth[last or ends[first]] -= 1
             gone = np.cumsum(depth)[:-1] > 0
             sentence = np.cumsum([0, *(SENTENCE_END.search(part) is not None for part in parts[:-1])])
             rows.append(("".join(part for part, out in zip(parts, gone) if not out), len(np.unique(sentence[gone])), words[gone].sum()))
