@@ -27,7 +27,8 @@ MAX_DEPTH = 100
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|</?[a-zA-Z][^>]*>|[^<]+|<", re.DOTALL)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-HIDDEN = re.compile(r"\s(?:hidden|aria-hidden\s*=\s*[\"']?true)(?=[\s\"'/>=])|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math".split())
@@ -42,6 +43,10 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "cookies consent disqus footer login masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination "
                   "popup promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget widgets".split())
+#: Those marks that articles are also about; they count only beside words for parts of a page.
+TOPICAL = frozenset("banner notice notices promotion reply replies respond search share sharing social".split())
+PAGE_PARTS = frozenset("area article bar block body box button buttons container content form group icon icons inner left link links list main page "
+                       "panel post right row section site text top wrap wrapper".split())
 #: Open elements that a start tag closes, by tag; any block closes an open paragraph.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div main body".split())
@@ -57,13 +62,30 @@ class Node:
         self.children: list[Node | str] = []
 
 
-def _is_aside(tag: str, source: str, parent: Node) -> bool:
-    if tag in ASIDE or tag == "header" and parent.tag not in ("article", "main", "section"):
+def _is_hidden(source: str) -> bool:
+    """Whether a start tag hides its element: by an attribute ``hidden``, for readers of screens, or by its style."""
+    for name, value in ATTRIBUTE.findall(source, TAG.match(source).end()):
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and HIDING_STYLE.search(value):
+            return True
+    return False
+
+
+def _is_marked(name: str) -> bool:
+    """Whether a class, id or role names a part of the page that surrounds an article."""
+    parts = set(re.split(r"[^a-z]+", name)) - {""}
+    return not (MARKS - TOPICAL).isdisjoint(parts) or not TOPICAL.isdisjoint(parts) and parts <= TOPICAL | PAGE_PARTS
+
+
+def _is_aside(tag: str, source: str, above: list[Node]) -> bool:
+    if tag in ASIDE or tag == "header" and above[-1].tag != "section" and all(node.tag not in ("article", "main") for node in above):
         return True
-    if HIDDEN.search(source):
+    if "=" not in source and "hidden" not in source.lower():
+        return False
+    if _is_hidden(source):
         return True
-    names = " ".join(NAMES.findall(source)).lower() if "=" in source else ""
-    return tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(re.split(r"[^a-z]+", names))
+    names = (name for value in NAMES.findall(source) for name in value.strip("\"'").lower().split())
+    return tag not in ("html", "body", "article", "main") and any(map(_is_marked, names))
 
 
 def parse(page: str | None) -> Node:
@@ -89,12 +111,15 @@ def parse(page: str | None) -> Node:
             _close(stack, CLOSES[name], SCOPES)
         parent = stack[-1]
         node = Node(name, f"{name}.{'.'.join(v.strip(chr(34) + chr(39)) for v in NAMES.findall(source))}" if "=" in source else name,
-                    _is_aside(name, source, parent), parent.depth + 1)
+                    _is_aside(name, source, stack), parent.depth + 1)
         parent.children.append(node)
+        if name in ("article", "main", "h1"):  # a form around the whole page is no form of its own
+            for around in stack:
+                around.aside &= around.tag != "form"
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-        elif name not in VOID and not source.endswith("/>") and node.depth < MAX_DEPTH:
+        elif name not in VOID and not source.endswith("/>") and (node.depth < MAX_DEPTH or node.aside):
             stack.append(node)
     return root
 
