@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidings.llm.common import slices, table
+from tidings.llm.common import map_keyed, slices, table
 
 WORD_END = "</w>"
 # Pieces that merges never cross: contractions, letter runs, single digits, runs of other marks.
@@ -228,9 +228,8 @@ def encode_texts(rows: DataFrame, vocabulary: str, id_column: str = "doc_id") ->
             ids = [encoder.encode(text) for text in frame["text"]]
             yield pd.DataFrame({"key": frame["key"], "ids": [i.tobytes() for i in ids], "decoded": [encoder.decode(i) for i in ids]})
 
-    kind = rows.schema[id_column].dataType.simpleString()
-    return (rows.select(F.col(id_column).alias("key"), "text")
-            .mapInPandas(encode, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", id_column))
+    keyed = rows.select(F.col(id_column).alias("key"), "text")
+    return map_keyed(keyed, "key", encode, "ids binary, decoded string").withColumnRenamed("key", id_column)
 
 
 def document_encodings(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

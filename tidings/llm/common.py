@@ -59,6 +59,17 @@ def with_places(documents: DataFrame, found: Callable[[DataFrame], DataFrame], p
     return keyed.join(result.toDF(doc, version, name), [doc, version], "left"), name
 
 
+def map_keyed(rows: DataFrame, key: str, work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], columns: str) -> DataFrame:
+    """``rows`` through ``mapInPandas``, with ``key`` and ``columns`` as the result.
+
+    The key travels as text: pandas would turn whole numbers beside a null into
+    floating-point ones, which can't hold every id.
+    """
+    kind = rows.schema[key].dataType
+    result = rows.withColumn(key, F.col(key).cast("string")).mapInPandas(work, f"`{key}` string, {columns}")
+    return result.withColumn(key, F.col(key).cast(kind))
+
+
 def crc_slot(key: str, slots: int) -> Column:
     """A stable slot of a row: the CRC-32 of its key as text, modulo ``slots``; null keys fall in slot 0."""
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(slots)), F.lit(0)).cast("int")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.llm.common import slices, stored, table
+from tidings.llm.common import map_keyed, slices, stored, table
 
 EXAMPLES = 8
 MAX_DEPTH = 100
@@ -311,9 +311,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(page, wrapper or "") for page, wrapper in zip(frame["html"], frame["wrapper"])]
             yield frame[["page_id", "url"]].assign(text=texts)
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return (keyed.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
-            .mapInPandas(extract, f"page_id {kind}, url string, text string"))
+    return map_keyed(keyed.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper"), "page_id", extract, "url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

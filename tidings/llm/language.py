@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.common import crc_slot, slices, table
+from tidings.llm.common import crc_slot, map_keyed, slices, table
 
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3, 4)
@@ -93,13 +93,13 @@ def train_language_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) ->
     At most about ``max_rows`` rows are used, shared among the languages so that
     a rare one is learned from all its texts.  Of a frequent language each text
     takes part by its hash, so the choice is stable and equal texts go together.
-    Raises ``ValueError`` when no row is labelled.
+    Without a labelled row the model knows no language, and every text is undetermined.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     found = labelled.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("rows"), F.count("text").alias("texts")).collect()
     sizes = {r["lang"]: r["rows"] for r in found}
     if not sizes:
-        raise ValueError("no labelled rows to learn languages from")
+        return LanguageModel((), np.zeros(0), np.zeros((1 << BUCKET_BITS, 0), dtype=np.float32))
     shares = language_shares({r["lang"]: r["texts"] for r in found}, max_rows)
     limits = [F.lit(x) for lang, share in shares.items() if share < 1 for x in (lang, int(share * (1 << 53)))]
     if limits:
@@ -117,12 +117,12 @@ def train_language_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) ->
 
 
 def score_text(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    """The likeliest language of ``text`` and its posterior probability; ``und`` and 0 without a letter."""
+    """The likeliest language of ``text`` and its posterior probability; ``und`` and 0 without a letter or a known language."""
     logits, seen = model.prior.copy(), False
     for buckets in gram_buckets(text):
         logits += np.ones(len(buckets), dtype=np.float32) @ model.log_probs.take(buckets, axis=0)
         seen = True
-    if not seen:
+    if not seen or not model.languages:
         return UNDETERMINED, 0.0
     best = int(np.argmax(logits))
     return model.languages[best], float(1 / np.exp(logits - logits[best]).sum())
@@ -142,9 +142,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel, id_column: str = "
             found = [score_text(shared.value, text) for text in frame["text"]]
             yield pd.DataFrame({"id": frame["id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
 
-    kind = rows.schema[id_column].dataType.simpleString()
-    return (rows.select(F.col(id_column).alias("id"), "text")
-            .mapInPandas(score, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column))
+    keyed = rows.select(F.col(id_column).alias("id"), "text")
+    return map_keyed(keyed, "id", score, "lang_pred string, score double").withColumnRenamed("id", id_column)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

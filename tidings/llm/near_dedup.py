@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.common import free_name, slices, stored, table
+from tidings.llm.common import free_name, map_keyed, slices, stored, table
 from tidings.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -122,9 +122,8 @@ def sign(documents: DataFrame, idf: np.ndarray) -> DataFrame:
                 samples.append(sample(*weigh(hashes, shared.value)).view(np.int32) if len(hashes) else None)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "version": frame["version"], "size": frame["size"], "node": pd.array(nodes, dtype="Int64"), "samples": samples})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.select("doc_id", "text", F.xxhash64("text").alias("version"), F.coalesce(F.char_length("text"), F.lit(0)).alias("size"))
-            .mapInPandas(signed, f"doc_id {kind}, version long, size int, node long, samples array<int>"))
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("version"), F.coalesce(F.char_length("text"), F.lit(0)).alias("size"))
+    return map_keyed(rows, "doc_id", signed, "version long, size int, node long, samples array<int>")
 
 
 def _node(hashes: np.ndarray) -> int | None:

@@ -26,18 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.bpe import BYTE_OF, Known
-from tidings.llm.common import slices, table
+from tidings.llm.common import map_keyed, slices, table
 
 CONTEXTS = (256, 512, 1024)
 STEP_TOKENS = 8 * 1024
 WAITING_TOKENS = 1 << 18
 # How byte-level vocabularies of this family split a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as these patterns take it: Python also counts the separator controls U+001C to U+001F, tokenizers don't.
+SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # A space next to other white space belongs to a run that the tokenizer splits as a whole.
-SPACE_RUN = re.compile(r" \s|\s ")
-CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+SPACE_RUN = re.compile(f" {SPACE}|{SPACE} ")
+CHUNKS = re.compile(f" ?{OTHER}+|{SPACE}+(?!{OTHER})|{SPACE}+")
 COLUMNS = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_id"]
-PACKED = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_id long"
+PACKED = "start long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_id long"
 
 
 class ByteEncoder:
@@ -93,7 +95,7 @@ class Packer:
         self.steps: dict[int, tuple[int, int]] = {}
         self.rows: list[tuple] = []
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
+    def add(self, doc_id: int | str | None, ids: bytes) -> None:
         """Take one document's ids, four bytes each: full windows at once, the remainder to its tier."""
         tokens, longest = len(ids) // 4, self.contexts[0]
         whole = tokens - tokens % longest
@@ -162,17 +164,17 @@ def pack_texts(rows: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
         encoder = byte_encoder(tokenizer)
         packer = Packer(first_id=TaskContext.get().partitionId() << 36)
         for frame in slices(frames, "text"):
-            for doc_id, text in zip(frame["doc_id"].astype(object), frame["text"]):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), encoder.encode(text) + end)
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                packer.add(doc_id, encoder.encode(text) + end)
             yield take(packer)
         packer.finish()
         yield take(packer)
 
     def take(packer: Packer) -> pd.DataFrame:
         placed, packer.rows = packer.rows, []
-        return pd.DataFrame(placed, columns=COLUMNS).astype({"doc_id": "Int64"})
+        return pd.DataFrame(placed, columns=COLUMNS)
 
-    return rows.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, PACKED)
+    return map_keyed(rows.select(F.col("doc_id").cast("long"), "text"), "doc_id", pack, PACKED)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -177,12 +177,12 @@ def _fit(features: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarr
 
 
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit on a bounded number of rows ``(text, toxic)``; raises ``ValueError`` unless both labels occur."""
+    """Fit on a bounded number of rows ``(text, toxic)``; unless both labels occur nothing is learned, and every text counts as clean."""
     rows = stored(labelled.where("toxic IN (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")),
                   "toxicity_training")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("toxicity needs labelled rows of both kinds")
+        return ToxicityModel([], coefficients=np.array([-30.0, 0.0, 0.0]))
     model = ToxicityModel(_learn_terms(rows, sizes[1], sizes[0]))
     _weigh_matches(rows, model, sizes[1], sizes[0])
     shared = rows.sparkSession.sparkContext.broadcast(ToxicityModel(model.terms, model.forms, model.context))
