@@ -5,7 +5,8 @@ parsed and their trees aligned by simple tree matching.  Nodes with the same
 text everywhere belong to the template; the varying ones, and those that a
 single page has, are slots, and the smallest container around all slots is
 where the host keeps its articles.  Every page is then read from that
-container, which is told from others of its name by their fixed texts.
+container, which is told from others of its name by their fixed texts.  Blocks
+inside it that all example pages have, such as notices, are left out.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tidings.llm.common import map_keyed, slices, stored, table
 
 EXAMPLES = 8
+FIXED_PAGES = 4  # so many examples must agree on a block before it counts as the template's
 MAX_DEPTH = 100
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|</?[a-zA-Z][^>]*>|[^<]+|<", re.DOTALL)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
@@ -40,11 +42,11 @@ BLOCKS = TEXT_BLOCKS | CONTAINERS
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split()) | RAW
 #: Parts of class, id and role names that mark what surrounds an article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
-                  "cookies consent disqus footer login masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination "
+                  "cookies consent discussion disqus footer login masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination "
                   "popup promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget widgets".split())
 #: Those marks that articles are also about; they count only beside words for parts of a page.
-TOPICAL = frozenset("banner notice notices promotion reply replies respond search share sharing social".split())
+TOPICAL = frozenset("banner discussion notice notices promotion reply replies respond search share sharing social".split())
 PAGE_PARTS = frozenset("area article bar block body box button buttons container content form group icon icons inner left link links list main page "
                        "panel post right row section site text top wrap wrapper".split())
 #: Open elements that a start tag closes, by tag; any block closes an open paragraph.
@@ -226,10 +228,10 @@ def merge_tree(template: Slot, other: Slot) -> None:
 
 
 def induce_wrapper(pages: list[str | None]) -> str:
-    """The way to the container of the varying texts in pages of one template, as JSON; empty if nothing varies.
+    """The way to the container of the varying texts in pages of one template, and its fixed blocks, as JSON; empty if nothing varies.
 
     Each step is the container's name and the checksums of the texts that other
-    containers of that name have beside it.
+    containers of that name have beside it; fixed blocks are checksums too.
     """
     template, *others = [Slot(parse(page)) for page in pages]
     for other in others:
@@ -239,11 +241,30 @@ def induce_wrapper(pages: list[str | None]) -> str:
         beside = {_checksum(node) for c in template.children if c is not slot and c.name == slot.name for node in c.nodes}
         steps.append([slot.name, sorted(beside)])
         template = slot
-    return json.dumps(steps) if steps else ""
+    fixed = _fixed_blocks(template.nodes) if len(template.nodes) == len(pages) else []
+    return json.dumps([steps, fixed]) if steps or fixed else ""
+
+
+def _fixed_blocks(containers: list[Node]) -> list[int]:
+    """Checksums of the blocks that the aligned containers of all pages share.
+
+    Where shared blocks make up most of the text the pages are versions of one
+    article, and nothing is fixed.
+    """
+    texts = [blocks(node) for node in containers]
+    shared = set(texts[0]).intersection(*texts[1:])
+    size = sum(len(text) for own in texts for text in own if text in shared)
+    if len(texts) < FIXED_PAGES or 2 * size > sum(len(text) for own in texts for text in own):
+        return []
+    return sorted(map(_text_checksum, shared))
+
+
+def _text_checksum(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
 
 
 def _checksum(node: Node) -> int:
-    return zlib.crc32("\n".join(blocks(node)).encode("utf-8", "replace"))
+    return _text_checksum("\n".join(blocks(node)))
 
 
 def _container(slot: Slot, varying: bool) -> list[Slot] | None:
@@ -261,11 +282,12 @@ def _container(slot: Slot, varying: bool) -> list[Slot] | None:
 def main_text(page: str | None, wrapper: str = "") -> str:
     """Text blocks of the page's article, joined by newlines; a page without the host's container is read by itself."""
     root = parse(page)
-    part = _follow(root, json.loads(wrapper)) if wrapper else None
+    steps, fixed = json.loads(wrapper) if wrapper else ([], [])
+    part = _follow(root, steps) if steps else None
     if part is None:
         own = _container(Slot(root), False)
         part = own[-1].nodes[0] if own else root
-    return "\n".join(blocks(part))
+    return "\n".join(text for text in blocks(part) if not fixed or _text_checksum(text) not in fixed)
 
 
 def _follow(node: Node, steps: list) -> Node | None:

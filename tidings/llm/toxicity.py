@@ -162,7 +162,7 @@ def _weigh_matches(rows: DataFrame, model: ToxicityModel, toxic: int, clean: int
     near = counts[counts["kind"] == "word"]
     totals = near.groupby("toxic")["n"].sum()
     learned = _log_odds(near, totals.get(1, 0), totals.get(0, 0), 50.0) if len(totals) == 2 else {}
-    model.context = {word: max(-0.5, min(0.5, weight)) for word, weight in learned.items()} | QUOTING
+    model.context = QUOTING | {word: max(-0.5, min(0.5, weight)) for word, weight in learned.items()}
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
