@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import archive as ops
+from tidings.operators import nearest
 from tidings.operators.features import vocabulary_gap
 from tidings.plans.corpus import _STOP_LIST_SQL, _WORD_TOKENS_SQL
 from tidings.plans.messages import DECODE_ARTICLES_SQL
@@ -104,6 +105,22 @@ FROM a FULL JOIN t USING (news)
 """
 
 
+def enrich_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive row with the outlet, link and times of the topic's article of that title nearest in time."""
+    return nearest.enrich_archive(headlines(spark, folder), read_table(spark, folder, "news_messages"))
+
+
+ENRICH_ARCHIVE_SQL = f"""
+WITH k AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts FROM news_messages),
+t AS (SELECT * FROM ({DECODE_ARTICLES_SQL}) JOIN k USING (topic, kafka_partition, kafka_offset) WHERE topic = 'raw_news' AND title IS NOT NULL),
+a AS (SELECT DISTINCT timestamp, news FROM headline_archive),
+n AS (SELECT timestamp, news, source_name, url, published_at, kafka_ts AS article_ts FROM a JOIN t ON title = news
+      QUALIFY row_number() OVER (PARTITION BY timestamp, news ORDER BY abs(epoch_us(kafka_ts) - epoch_us(timestamp)), kafka_ts,
+                                 kafka_partition, kafka_offset) = 1)
+SELECT timestamp, news, source_name, url, published_at, article_ts FROM headline_archive LEFT JOIN n USING (timestamp, news)
+"""
+
+
 def approx_distinct_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day, a HyperLogLog estimate of distinct headlines."""
     return ops.approx_distinct_per_day(headlines(spark, folder))

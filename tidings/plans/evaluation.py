@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import evaluation as ev
-from tidings.operators import features, predictions
+from tidings.operators import calibration, features, predictions
 from tidings.plans.corpus import INDEX_LABELS_SQL
 from tidings.sources.tables import read_table
 
@@ -281,3 +281,8 @@ UNION ALL SELECT 'binary_pr_auc', NULL, NULL, area_under_pr FROM ({BINARY_PR_AUC
 UNION ALL SELECT 'class_roc_auc', class, NULL, auc FROM ({CLASS_ROC_AUC_SQL})
 UNION ALL SELECT 'class_pr_auc', class, NULL, auc FROM ({CLASS_PR_AUC_SQL})
 """
+
+
+def calibrate_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model version, how often predictions are really right at each stated confidence."""
+    return calibration.calibrate_confidence(reviewed(spark, folder))
