@@ -83,6 +83,21 @@ def headline_rows(responses: DataFrame) -> DataFrame:
             .select("timestamp", string_member(F.col("article"), "$.title").alias("news")))
 
 
+def headline_origins(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct ``(dimension, value, news)``: the countries, categories and outlets that each headline came from.
+
+    Repeats are dropped before the requests are joined.  Responses of an
+    unknown request have a null country and category.
+    """
+    article = F.col("article")
+    titles = (usable_responses(responses).select("request_id", F.explode("_articles").alias("article"))
+              .select("request_id", string_member(article, "$.title").alias("news"), string_member(article, "$.source.name").alias("outlet"))
+              .where("news IS NOT NULL").distinct())
+    known = titles.join(requests.select("request_id", "country", "category"), "request_id", "left")
+    origins = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in ("country", "category", "outlet")])
+    return known.select("news", F.explode(origins).alias("origin")).select("origin.*", "news").distinct()
+
+
 def feed_health(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and status: responses, usable, empty, corrupt, articles, first and last poll.
 

@@ -9,6 +9,7 @@ rows carry their broker position for de-duplication.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,11 @@ def append_files(rows: DataFrame, target: str, checkpoint: str, trigger: dict |
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def publish_totals(totals: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Publishes the whole small result of a streaming aggregate after each micro-batch; see :func:`latest_totals`."""
+def publish_totals(totals: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                   finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Publishes the whole small result of a streaming aggregate, as ``finish`` turns it, after each micro-batch; see :func:`latest_totals`."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(target)
+        finish(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(target)
 
     return (totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
