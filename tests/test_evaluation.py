@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, duck
 from tidings.operators import evaluation as ev
 from tidings.operators import predictions
+from tidings.operators.curves import cumulative_counts
 from tidings.plans import evaluation as plans
 
 CASES = [
@@ -88,6 +89,15 @@ def test_probability_areas_match_rank_statistic(spark):
         assert got[c]["roc_auc"] == pytest.approx(want)
 
 
+def test_close_scores_are_dealt_over_all_ranges(spark):
+    rows = spark.range(4000).select(F.lit("a").alias("group"), (1 - F.col("id") / 1e9).alias("score"),
+                                    (F.col("id") % 2).alias("pos"), (1 - F.col("id") % 2).alias("neg"))
+    got = cumulative_counts(rows, ["group"]).orderBy(F.desc("score")).collect()
+    assert [r["tp"] for r in got] == [(i + 1) // 2 for i in range(4000)]
+    assert [r["fp"] for r in got] == [i // 2 + 1 for i in range(4000)]
+    assert {(r["P"], r["N"]) for r in got} == {(2000, 2000)}
+
+
 def test_single_true_class_and_only_predicted(spark):
     scored = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0), (1.0, 1.0), (None, 0.0)],
                                    "label double, prediction double")

@@ -31,3 +31,13 @@ def test_no_python_evaluation(spark, folder, job):
     plan = plan_text(job(spark, folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("job", [feeds.filter_ok_responses, feeds.response_titles, feeds.feed_health,
+                                 messages.decode_articles, messages.quarantine_bad_messages])
+def test_json_is_parsed_once(spark, folder, job):
+    assert plan_text(job(spark, folder)).split("== Initial Plan ==")[0].lower().count("parsejson") == 1
+
+
+def test_profile_reads_the_corpus_for_its_words_only_once_more(spark, folder):
+    assert plan_text(corpus.profile_corpus(spark, folder)).count("FileScan parquet") == 1

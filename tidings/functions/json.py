@@ -8,6 +8,8 @@ JSON null and a value of another type, which the quarantine reasons need.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def accept_repeated_names(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def with_parsed(rows: DataFrame, text: Column, **members: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with a column for each of ``members``, which read it from the parsed ``text``.
+
+    The columns come out of a generator, which the optimizer doesn't copy into
+    filters and later columns, so every text is parsed once.
+    """
+    value = F.transform(F.array(parse_json(text)), lambda v: F.struct(*[read(v).alias(name) for name, read in members.items()]))
+    return accept_repeated_names(rows).select("*", F.inline(value))
+
+
 def json_kind(v: Column) -> Column:
     """Top-level JSON kind of a variant: OBJECT, ARRAY, STRING, BIGINT, VOID (JSON null), ..."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z_]+)", 1)

@@ -2,11 +2,11 @@
 
 Input is one row per (group, score) with the positive and negative rows at
 that score, already aggregated.  Cumulative counts over descending scores are
-computed in two levels: scores fall into coarse blocks (``floor(score *
-scale)``, order preserving), a small window over block totals gives each
-block's offset, and a window per (group, block) adds the running counts
-inside the block.  Tasks therefore hold one block's scores, not a whole
-group's, and the areas are plain sums of per-threshold trapezoids.
+computed in two levels: the rows are dealt to ranges of equal size in order of
+their scores, a small window over the ranges' totals gives each range's offset,
+and a window per (group, range) adds the running counts inside it.  Tasks
+therefore hold a fair share of the rows however close together the scores
+lie, and the areas are plain sums of per-threshold trapezoids.
 """
 
 from __future__ import annotations
@@ -14,30 +14,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_SCALE = 4096
+from tidings.session import checkpointed
 
 
-def cumulative_counts(agg: DataFrame, groups: list[str], score: str = "score",
-                      pos: str = "pos", neg: str = "neg", scale: int = BLOCK_SCALE) -> DataFrame:
-    """Adds ``tp``/``fp`` (rows scored at or above each threshold) and group totals ``P``/``N``."""
-    block = F.floor(F.col(score) * scale).cast("long")
-    keyed = agg.withColumn("_block", block)
-    blocks = keyed.groupBy(*groups, "_block").agg(F.sum(pos).alias("_bpos"), F.sum(neg).alias("_bneg"))
-    ordered = Window.partitionBy(*groups).orderBy(F.col("_block").desc())
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+def cumulative_counts(agg: DataFrame, groups: list[str], score: str = "score", pos: str = "pos", neg: str = "neg") -> DataFrame:
+    """Adds ``tp``/``fp`` (rows scored at or above each threshold) and group totals ``P``/``N``.
+
+    The ranges are written down once: their limits come from a sample, so a
+    second computation could draw them elsewhere.
+    """
+    ranges = max(int(agg.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    order = [*map(F.col, groups), F.col(score).desc()]
+    keyed = checkpointed(agg.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+    totals = keyed.groupBy(*groups, "_range").agg(F.sum(pos).alias("_pos"), F.sum(neg).alias("_neg"))
     whole = Window.partitionBy(*groups)
-    blocks = blocks.select(
-        *groups, "_block",
-        F.coalesce(F.sum("_bpos").over(before), F.lit(0)).alias("_before_pos"),
-        F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_before_neg"),
-        F.sum("_bpos").over(whole).alias("P"),
-        F.sum("_bneg").over(whole).alias("N"))
-    inside = Window.partitionBy(*groups, "_block").orderBy(F.col(score).desc()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    return (keyed.join(blocks, [*groups, "_block"])
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        *groups, "_range",
+        F.coalesce(F.sum("_pos").over(before), F.lit(0)).alias("_before_pos"),
+        F.coalesce(F.sum("_neg").over(before), F.lit(0)).alias("_before_neg"),
+        F.sum("_pos").over(whole).alias("P"),
+        F.sum("_neg").over(whole).alias("N"))
+    inside = Window.partitionBy(*groups, "_range").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return (keyed.join(totals, [*groups, "_range"])
             .withColumn("tp", F.col("_before_pos") + F.sum(pos).over(inside))
             .withColumn("fp", F.col("_before_neg") + F.sum(neg).over(inside))
-            .drop("_block", "_before_pos", "_before_neg"))
+            .drop("_range", "_before_pos", "_before_neg"))
 
 
 def curve_areas(agg: DataFrame, groups: list[str], score: str = "score",

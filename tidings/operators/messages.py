@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.json import accept_repeated_names, article_fields, is_object, member_kind, parse_json, utf8_text
+from tidings.functions.json import article_fields, is_object, member_kind, utf8_text, with_parsed
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 OFFSETS_PER_GROUP = 1_000_000
@@ -79,8 +79,7 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 def with_article(messages: DataFrame) -> DataFrame:
     """Adds ``_article`` (variant of the UTF-8 value, or null) and ``is_corrupt``."""
-    v = parse_json(utf8_text(F.col("value")))
-    return accept_repeated_names(messages).withColumn("_article", v).withColumn("is_corrupt", ~is_object(F.col("_article")))
+    return with_parsed(messages, utf8_text(F.col("value")), _article=lambda v: v, is_corrupt=lambda v: ~is_object(v))
 
 
 def decode_articles(messages: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ as very frequent words or one class holding most rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.operators.common import attach_row
 from tidings.functions.text import ENGLISH_STOP_WORDS, text_length, without_stop_words, word_tokens
+from tidings.session import checkpointed
 
 HISTOGRAM_BINS = 30
 
@@ -51,15 +52,19 @@ def length_histogram(corpus: DataFrame, text: str = "news", bins: int = HISTOGRA
     min/max aggregate is joined back by broadcast, so the data is read with no
     driver round trip and no global sort.
     """
-    spark = corpus.sparkSession
-    lengths = corpus.select(text_length(F.col(text)).alias("x")).where(F.col("x").isNotNull())
+    return binned_lengths(corpus.select(text_length(F.col(text)).alias("x"), F.lit(1).alias("n")), bins)
+
+
+def binned_lengths(lengths: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The histogram of ``length_histogram`` from lengths ``x`` that ``n`` texts have."""
+    lengths = lengths.where(F.col("x").isNotNull())
     stats = lengths.agg(F.min("x").alias("lo_x"), F.max("x").alias("hi_x")).where(F.col("lo_x").isNotNull())
     binned = (attach_row(lengths, stats)
-              .select(F.when(F.col("lo_x") == F.col("hi_x"), F.lit(bins // 2))
+              .select("n", F.when(F.col("lo_x") == F.col("hi_x"), F.lit(bins // 2))
                       .otherwise(F.expr(f"least({bins - 1}, (cast(x - lo_x as bigint) * {bins}) div (hi_x - lo_x))"))
                       .cast("int").alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
-    grid = attach_row(spark.range(bins).select(F.col("id").cast("int").alias("bin")), stats)
+              .groupBy("bin").agg(F.sum("n").alias("count")))
+    grid = attach_row(lengths.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")), stats)
     lo = F.when(F.col("lo_x") == F.col("hi_x"), F.col("lo_x") - 0.5).otherwise(F.col("lo_x").cast("double"))
     width = F.when(F.col("lo_x") == F.col("hi_x"), F.lit(1.0) / bins) \
         .otherwise((F.col("hi_x") - F.col("lo_x")).cast("double") / bins)
@@ -110,24 +115,32 @@ def conflicting_labels(corpus: DataFrame, text: str = "news", label: str = "labe
             .withColumn("conflicting", F.col("labels") > 1))
 
 
+def _length_statistics(lengths: DataFrame) -> DataFrame:
+    """``(item, value)`` rows with the figures of ``length_summary``, from lengths ``x`` that ``n`` texts have."""
+    known = lengths.where(F.col("x").isNotNull())
+    mean = known.agg((F.sum(F.col("n") * F.col("x")) / F.sum("n")).alias("mean"))
+    total, mean_of_all = F.sum("n"), F.first("mean")
+    spread = F.sqrt(F.sum(F.col("n") * (F.col("x") - F.col("mean")) ** 2) / (total - 1))
+    figures = {"count": F.coalesce(total, F.lit(0)), "mean": mean_of_all, "stddev": F.when(total > 1, spread), "min": F.min("x"), "max": F.max("x")}
+    one_row = attach_row(known, mean).agg(*[figure.cast("double").alias(name) for name, figure in figures.items()])
+    return one_row.unpivot([], list(figures), "item", "value")
+
+
 def profile_corpus(corpus: DataFrame, text: str = "news", label: str = "label") -> DataFrame:
-    """Long-form union of class counts, length summary, histogram and top words."""
-    counts = label_counts(corpus, label).select(
-        F.lit("label_count").alias("report"), F.col(label).alias("label"),
-        F.lit(None).cast("string").alias("item"), F.col("count").cast("double").alias("value"),
-        F.lit(None).cast("int").alias("rank"))
-    summary = length_summary(corpus, text)
-    stats = summary.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("item"), F.col(name).cast("double").alias("value"))
-        for name in ("count", "mean", "stddev", "min", "max")])).alias("s"))
-    lengths = stats.select(
-        F.lit("length").alias("report"), F.lit(None).cast("string").alias("label"),
-        F.col("s.item").alias("item"), F.col("s.value").alias("value"), F.lit(None).cast("int").alias("rank"))
-    hist = length_histogram(corpus, text).select(
-        F.lit("length_bin").alias("report"), F.lit(None).cast("string").alias("label"),
-        F.col("bin").cast("string").alias("item"), F.col("count").cast("double").alias("value"),
-        F.lit(None).cast("int").alias("rank"))
-    words = top_words(corpus, text=text, label=label).select(
-        F.lit("top_word").alias("report"), F.col(label).alias("label"), F.col("word").alias("item"),
-        F.col("count").cast("double").alias("value"), F.col("rank"))
-    return counts.unionByName(lengths).unionByName(hist).unionByName(words)
+    """Long-form union of class counts, length summary, histogram and top words.
+
+    All but the words comes from one small table of texts per label and length,
+    so the corpus is read twice: for that table and for the words.
+    """
+    lengths = checkpointed(corpus.groupBy(F.col(label).alias("label"), text_length(F.col(text)).alias("x")).agg(F.count(F.lit(1)).alias("n")))
+    none = F.lit(None).cast("string")
+
+    def report(name: str, rows: DataFrame, value: str, labels: Column = none, item: Column = none, rank: Column = F.lit(None)) -> DataFrame:
+        return rows.select(F.lit(name).alias("report"), labels.alias("label"), item.cast("string").alias("item"),
+                           F.col(value).cast("double").alias("value"), rank.cast("int").alias("rank"))
+
+    counts = report("label_count", lengths.groupBy("label").agg(F.sum("n").alias("count")), "count", labels=F.col("label"))
+    summary = report("length", _length_statistics(lengths), "value", item=F.col("item"))
+    bins = report("length_bin", binned_lengths(lengths), "count", item=F.col("bin"))
+    words = report("top_word", top_words(corpus, text=text, label=label), "count", labels=F.col(label), item=F.col("word"), rank=F.col("rank"))
+    return counts.unionAll(summary).unionAll(bins).unionAll(words)

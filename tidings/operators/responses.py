@@ -8,30 +8,30 @@ truncated JSON) yields no articles.  Parsing never fails a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.json import accept_repeated_names, array_member, is_object, json_kind, member_kind, parse_json, string_member
+from tidings.functions.json import array_member, is_object, json_kind, member_kind, string_member, with_parsed
 
 OK = 200
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Adds ``_body`` (variant or null), ``_articles`` (array<variant> or null) and ``body_kind``.
+    """Adds ``_articles`` (array<variant> or null) and ``body_kind``.
 
     ``body_kind`` is ``usable`` (status 200 and an ``articles`` array),
     ``empty_object`` (status 200, an object without ``articles``), ``corrupt``
     (status 200 otherwise) or ``failed`` (any other status).
     """
-    body = parse_json(F.col("body"))
-    with_body = accept_repeated_names(responses).withColumn("_body", F.when(F.col("status_code") == OK, body))
-    articles = array_member(F.col("_body"), "$.articles")
-    obj = is_object(F.col("_body"))
-    kind = (F.when(F.col("status_code") != OK, F.lit("failed"))
-            .when(obj & articles.isNotNull(), F.lit("usable"))
-            .when(obj & (member_kind(F.col("_body"), "$.articles") == "NULL"), F.lit("empty_object"))
-            .otherwise(F.lit("corrupt")))
-    return with_body.withColumn("_articles", articles).withColumn("body_kind", kind)
+    def kind(body: Column) -> Column:
+        articles = member_kind(body, "$.articles")
+        return (F.when(F.col("status_code") != OK, F.lit("failed"))
+                .when(is_object(body) & (articles == "ARRAY"), F.lit("usable"))
+                .when(is_object(body) & (articles == "NULL"), F.lit("empty_object"))
+                .otherwise(F.lit("corrupt")))
+
+    text = F.when(F.col("status_code") == OK, F.col("body"))
+    return with_parsed(responses, text, _articles=lambda body: array_member(body, "$.articles"), body_kind=kind)
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def ok_responses(responses: DataFrame) -> DataFrame:
         "response_id", "requested_at", F.size("_articles").cast("int").alias("article_count"))
 
 
-def titles_of(articles: F.Column) -> F.Column:
+def titles_of(articles: Column) -> Column:
     """Ordered titles of an article array; a null, missing or non-string title gives null."""
     return F.transform(articles, lambda a: string_member(a, "$.title"))
 
@@ -55,7 +55,7 @@ def response_titles(responses: DataFrame) -> DataFrame:
     return usable_responses(responses).select("response_id", "requested_at", titles_of(F.col("_articles")).alias("titles"))
 
 
-def article_texts() -> F.Column:
+def article_texts() -> Column:
     """The JSON text of each article of a parsed response as it stands in the body; null for unusable responses."""
     texts = F.from_json("body", "struct<articles: array<string>>")["articles"]
     own = F.zip_with(texts, "_articles", lambda text, a: F.when(text.isNull() | (json_kind(a) == "STRING"), F.to_json(a)).otherwise(text))
