@@ -5,6 +5,7 @@ weighted sampling (ICWS) draws samples that two documents share with a chance
 equal to their weighted Jaccard similarity.  Bands of samples bring candidates
 together.  The whole texts of a bucket are compared with each other as matrix
 products in blocks, which return the groups they find instead of all pairs.
+Texts that a crowded bucket has already grouped aren't compared again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.common import free_name, map_keyed, slices, stored, table
@@ -134,21 +135,47 @@ def _node(hashes: np.ndarray) -> int | None:
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``(node, bucket, low, high)``: the blocks in which ``nodes (node, size, samples)`` that share a band meet.
+    """``(node, size, bucket, blocks, own)``: where ``nodes (node, size, samples)`` that share a band meet.
 
     Bands that bring the same nodes together count once.  A crowded bucket is
-    dealt into blocks, and every two of its blocks meet, so no pair is left out
-    and no task holds the whole bucket.
+    dealt into ``blocks``, of which each node has its ``own``, so no task holds
+    the whole bucket.
     """
     samples = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("samples", i * BAND_SAMPLES + 1, BAND_SAMPLES)))
     members = nodes.select("node", "size", F.explode(samples).alias("bucket"))
-    buckets = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("chars"), F.bit_xor(F.xxhash64("node")).alias("content"))
-               .where("n > 1").groupBy("n", "chars", "content").agg(F.min("bucket").alias("bucket")))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS)).cast("int")
-    met = (members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
-           .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 OR own <> other"))
-    return met.select("node", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    buckets = (members.groupBy("bucket").agg(_block_count().alias("blocks"), F.count("*").alias("n"), F.sum("size").alias("chars"), F.bit_xor(F.xxhash64("node")).alias("content"))
+               .where("n > 1").groupBy("n", "chars", "content").agg(F.min(F.struct("bucket", "blocks")).alias("kept")).select("kept.*"))
+    return members.join(buckets, "bucket").select("node", "size", "bucket", "blocks", _block("blocks").alias("own"))
+
+
+def _block_count() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_CHARS)).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1))).cast("int")
+
+
+def first_meetings(members: DataFrame) -> DataFrame:
+    """``(node, bucket, low, high)``: each block of a bucket with its first block, so the work grows with the bucket only."""
+    others = F.when((F.col("own") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.greatest("blocks", F.lit(2)) - 1)).otherwise(F.array("own"))
+    return members.select("node", "bucket", F.lit(0).alias("low"), F.explode(others).alias("high"))
+
+
+def later_meetings(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(node, bucket, low, high)``: what the first meetings left open in buckets of several blocks.
+
+    Members of a bucket's largest group are linked already.  All others, in
+    blocks of their own, meet every block, so no link is lost.
+    """
+    crowded = members.where("blocks > 1").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = crowded.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
+    open_members = crowded.join(largest, "bucket").where("component <> largest")
+    open_blocks = open_members.groupBy("bucket").agg(_block_count().alias("open_blocks"))
+    upto = lambda blocks: F.explode(F.sequence(F.lit(0), F.greatest(blocks, F.lit(1)) - 1))
+    asking = open_members.join(open_blocks, "bucket").select("node", "bucket", _block("open_blocks").alias("low"), upto("blocks").alias("high"))
+    asked = crowded.join(open_blocks, "bucket").select("node", "bucket", upto("open_blocks").alias("low"), F.col("own").alias("high"))
+    return asking.unionAll(asked).distinct()
 
 
 def similar_groups(weighted: list[tuple[np.ndarray, np.ndarray]], similarity: float, columns: int = 4096) -> np.ndarray:
@@ -215,11 +242,14 @@ def grouped_rows(documents: DataFrame, similarity: float) -> DataFrame:
     signed = stored(sign(documents, idf), "near_samples")
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("samples").alias("samples"), F.min(F.struct("doc_id", "version", "size")).alias("place"))
     nodes = stored(nodes, "near_nodes")
-    met = stored(shared_buckets(nodes.select("node", "place.size", "samples")), "near_buckets")
-    wanted = nodes.join(met, "node", "left_semi").select("node", "place.version", F.col("place.doc_id").alias("id"))
+    members = stored(shared_buckets(nodes.select("node", "place.size", "samples")), "near_buckets")
+    wanted = nodes.join(members, "node", "left_semi").select("node", "place.version", F.col("place.doc_id").alias("id"))
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(wanted, "version").where(F.col("doc_id").eqNullSafe(F.col("id")))
     texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "near_texts")
-    groups = components(verified_links(met, texts, idf, similarity))
+    groups = components(verified_links(first_meetings(members), texts, idf, similarity))
+    if not members.where("blocks > 1").isEmpty():
+        links = verified_links(later_meetings(members, groups), texts, idf, similarity)
+        groups = components(links.unionAll(groups.toDF("a", "b")))
     return signed.select("doc_id", "version", "node").join(groups, "node", "left").select("doc_id", "version", F.coalesce("component", "node").alias("node"))
 
 

@@ -43,13 +43,11 @@ class SortedLists:
         seen, depth = np.zeros(rows, dtype=bool), max(k, 16)
         ids = scores = np.zeros(0, dtype=np.int64)
         while True:
-            if depth * dimensions >= rows:  # so deep, the lists have shown nearly every row
-                depth, met = rows, ~seen
-            else:
-                met = np.zeros(rows, dtype=bool)
-                met[self.order[-depth:, query > 0]] = True
-                met[self.order[:depth, query < 0]] = True
-                met &= ~seen
+            depth = min(depth, rows)
+            met = np.full(rows, depth == rows)
+            met[self.order[-depth:, query > 0]] = True
+            met[self.order[:depth, query < 0]] = True
+            met &= ~seen
             seen |= met
             if without is not None:
                 met &= self.ids != without
@@ -59,7 +57,7 @@ class SortedLists:
             bound = np.maximum(query * self.sorted[-depth], query * self.sorted[depth - 1]).sum()
             if depth == rows or len(ids) == k and scores[-1] > bound:
                 return ids, scores
-            depth *= 4
+            depth *= 2
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -67,16 +65,16 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
 
     Both tables have ``(vec_id, vector)`` with integer components.  Null
     vectors and ids take no part; vectors are compared with queries of the same
-    length.  Of rows that repeat an id each can be found, and one asks.  With fewer rows than ``k``
-    all are returned, with no other row none.
+    length.  Of rows that repeat an id each can be found, and the smallest
+    vector asks.  With fewer rows than ``k`` all are returned, with no other row none.
     """
     usable = "vec_id IS NOT NULL AND size(vector) > 0"
-    queries, vectors = queries.where(usable).select("vec_id", "vector").dropDuplicates(["vec_id"]), vectors.where(usable).select("vec_id", "vector")
+    queries, vectors = queries.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector")), vectors.where(usable).select("vec_id", "vector")
     blocks = max(1, math.ceil(vectors.count() / block_rows))
     groups = max(1, math.ceil(queries.count() / block_rows))
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    slot = lambda n: F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(n)).cast("int")
-    held = vectors.select("vec_id", "vector", slot(blocks).alias("block"), spread(groups).alias("group"))
+    slot = lambda n, *key: F.pmod(F.xxhash64("vec_id", *key), F.lit(n)).cast("int")
+    held = vectors.select("vec_id", "vector", slot(blocks, F.monotonically_increasing_id()).alias("block"), spread(groups).alias("group"))
     asked = queries.select("vec_id", "vector", slot(groups).alias("group"), spread(blocks).alias("block"))
 
     def search(key: tuple, rows: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
