@@ -163,12 +163,12 @@ def first_meetings(members: DataFrame) -> DataFrame:
 
 
 def later_meetings(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(node, bucket, low, high)``: what the first meetings left open in buckets of several blocks.
+    """``(node, bucket, low, high)``: what the first meetings left open in buckets of three or more blocks.
 
     Members of a bucket's largest group are linked already.  All others, in
     blocks of their own, meet every block, so no link is lost.
     """
-    crowded = members.where("blocks > 1").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    crowded = members.where("blocks > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     largest = crowded.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
     open_members = crowded.join(largest, "bucket").where("component <> largest")
     open_blocks = open_members.groupBy("bucket").agg(_block_count().alias("open_blocks"))
@@ -247,7 +247,7 @@ def grouped_rows(documents: DataFrame, similarity: float) -> DataFrame:
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(wanted, "version").where(F.col("doc_id").eqNullSafe(F.col("id")))
     texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "near_texts")
     groups = components(verified_links(first_meetings(members), texts, idf, similarity))
-    if not members.where("blocks > 1").isEmpty():
+    if not members.where("blocks > 2").isEmpty():
         links = verified_links(later_meetings(members, groups), texts, idf, similarity)
         groups = components(links.unionAll(groups.toDF("a", "b")))
     return signed.select("doc_id", "version", "node").join(groups, "node", "left").select("doc_id", "version", F.coalesce("component", "node").alias("node"))
