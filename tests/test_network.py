@@ -23,7 +23,7 @@ def test_gradient_is_the_slope_of_the_loss():
         total = np.zeros(len(weights))
         return network.add_gradient(network.layers_of(weights, sizes), network.layers_of(total, sizes), labels, lengths, buckets, values), total
 
-    weights = draw.normal(size=len(network.first_weights(sizes, 1)))
+    weights = draw.normal(size=sum((a + 1) * b for a, b in zip(sizes, sizes[1:])))
     slopes = [(evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
     assert evaluate(weights)[1] == pytest.approx(slopes, abs=1e-6)
 
@@ -34,6 +34,7 @@ def test_wide_features_train_and_score_as_sparks_own_stage(spark):
     pipeline, model = M.fit(rows, WIDE)
     assert np.array_equal(M.fit_pipeline(pipeline, rows).stages[-1].weights, model.stages[-1].weights)
     losses = model.stages[-1].losses
+    assert len(losses) <= 13
     assert losses == sorted(losses, reverse=True) and losses[-1] < losses[0]
     scored = M.score(model, rows).select("label", "news", "probability", "prediction", "sentiment").collect()
     assert sum(r["sentiment"] == r["label"] for r in scored) > 2900
