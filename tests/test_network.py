@@ -42,3 +42,10 @@ def test_wide_features_train_and_score_as_sparks_own_stage(spark):
     assert all(texts[r["news"]] == (r["probability"], r["prediction"]) for r in scored)
     own = model.transform(rows.where(F.col("news").endswith("7")).distinct()).select("news", vector_to_array("probability").alias("probability"), "prediction").collect()
     assert own and all(texts[r["news"]][0] == pytest.approx(r["probability"], abs=1e-9) and texts[r["news"]][1] == r["prediction"] for r in own)
+
+
+def test_scoring_reads_vectors_without_a_detour_by_text(spark):
+    rows = spark.createDataFrame([("up", "gains"), ("down", "drops"), ("up", "")], "label string, news string")
+    _, model = M.fit(rows, M.ModelSettings(num_features=50, hidden=(3,), max_iter=1))
+    plan = M.score(model, rows)._jdf.queryExecution().toString()
+    assert "probabilities(" in plan and "json" not in plan
