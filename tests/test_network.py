@@ -44,6 +44,15 @@ def test_wide_features_train_and_score_as_sparks_own_stage(spark):
     assert own and all(texts[r["news"]][0] == pytest.approx(r["probability"], abs=1e-9) and texts[r["news"]][1] == r["prediction"] for r in own)
 
 
+def test_training_prepares_its_rows_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(("up", "down")[i % 2], f"{('gains', 'drops')[i % 2]} w{i % 9}") for i in range(60)], "label string, news string")
+    calls, own = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *args, **named: calls.append(args) or own(self, *args, **named))
+    _, model = M.fit(rows, M.ModelSettings(num_features=50, hidden=(3,), max_iter=4))
+    assert len(model.stages[-1].losses) == 5
+    assert len(calls) == 1
+
+
 def test_scoring_reads_vectors_without_a_detour_by_text(spark):
     rows = spark.createDataFrame([("up", "gains"), ("down", "drops"), ("up", "")], "label string, news string")
     _, model = M.fit(rows, M.ModelSettings(num_features=50, hidden=(3,), max_iter=1))
