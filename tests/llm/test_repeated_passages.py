@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from tidings.llm import span_dedup
 from tidings.llm.common import NO_ID
@@ -40,3 +42,17 @@ def test_every_later_run_goes(spark):
     got = {(r["doc_id"], r["text"]) for r in span_dedup.drop_repeated_spans(frame, 8, 2).collect()}
     want = _cut_by_loops([(NO_ID if doc is None else doc, text) for doc, text in rows])
     assert got == {(None if doc == NO_ID else doc, text) for doc, text in want} | {(doc, text) for doc, text in rows if not text}
+
+
+def test_hashing_holds_the_words_of_one_text_at_a_time():
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(400)) for _ in range(400)]
+    frame = pd.DataFrame({"doc": range(len(texts)), "version": 0, "text": texts})
+    tracemalloc.start()
+    try:
+        runs = sum(map(len, span_dedup._hash_spans(25, 2)(iter([frame]))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert runs > 30_000
+    assert peak < 12 * sum(map(len, texts))

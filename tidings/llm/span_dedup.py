@@ -110,17 +110,24 @@ def joined(first: np.ndarray, last: np.ndarray, text_of: np.ndarray) -> tuple[np
     return starts, ends
 
 
+def part_facts(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each part of a text: its number of words, their hash, and whether a sentence ends there."""
+    parts = text_parts(text)
+    words = [part.lower().split() for part in parts]
+    return (np.array([len(part) for part in words], dtype=np.int64),
+            np.array([xxhash.xxh3_64_intdigest(" ".join(part)) for part in words], dtype=np.uint64),
+            np.array([closes(part) for part in parts], dtype=bool))
+
+
 def _hash_spans(min_words: int, min_parts: int):
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text"):
-            split = [text_parts(text) for text in frame["text"]]
-            cut = [[part.lower().split() for part in parts] for parts in split]
-            sizes = [len(parts) for parts in cut]
-            words = np.array([len(part) for parts in cut for part in parts], dtype=np.int64)
-            hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(part)) for parts in cut for part in parts], dtype=np.uint64)
-            text_of = np.repeat(np.arange(len(cut)), sizes)
+            # The words of one text at a time are held, of the others only what describes their parts.
+            facts = [part_facts(text) for text in frame["text"]]
+            sizes = [len(counts) for counts, _, _ in facts]
+            words, hashes, closing = map(np.concatenate, zip(*facts))
+            text_of = np.repeat(np.arange(len(sizes)), sizes)
             begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-            closing = np.array([closes(part) for parts in split for part in parts], dtype=bool)
             first, last, forwards = spans(words, closing, text_of, min_words, min_parts)
             if not len(first):
                 continue
