@@ -58,3 +58,11 @@ def test_scoring_reads_vectors_without_a_detour_by_text(spark):
     _, model = M.fit(rows, M.ModelSettings(num_features=50, hidden=(3,), max_iter=1))
     plan = M.score(model, rows)._jdf.queryExecution().toString()
     assert "probabilities(" in plan and "json" not in plan
+
+
+def test_training_reads_vectors_without_a_detour_by_text(spark, monkeypatch):
+    rows = spark.createDataFrame([("up", "gains"), ("down", "drops"), ("up", "")], "label string, news string")
+    plans, own = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *args, **named: plans.append(self._jdf.queryExecution().toString()) or own(self, *args, **named))
+    M.fit(rows, M.ModelSettings(num_features=50, hidden=(3,), max_iter=1))
+    assert plans and all("entries(" in plan and "json" not in plan for plan in plans)
