@@ -66,3 +66,17 @@ def test_training_reads_vectors_without_a_detour_by_text(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *args, **named: plans.append(self._jdf.queryExecution().toString()) or own(self, *args, **named))
     M.fit(rows, M.ModelSettings(num_features=50, hidden=(3,), max_iter=1))
     assert plans and all("entries(" in plan and "json" not in plan for plan in plans)
+
+
+def test_scoring_computes_its_rows_once(spark):
+    rows = spark.createDataFrame([("up", "gains"), ("down", "drops"), ("up", "")], "label string, news string")
+    _, model = M.fit(rows, M.ModelSettings(num_features=50, hidden=(3,), max_iter=1))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def passed(text):
+        read.add(1)
+        return text is not None
+
+    assert M.score(model, rows.where(passed("news"))).count() == 3
+    assert read.value == 3
